@@ -99,7 +99,7 @@ def feed_log(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 
 def bronze_of(log: DataFrame) -> DataFrame:
     """A feed's bronze table: the landed rows without their file name, repeats kept."""
-    return log.drop("source_file")
+    return log.drop("source_file") if "source_file" in log.columns else log
 
 
 def with_arrival_day(log: DataFrame) -> DataFrame:
@@ -383,6 +383,117 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+# -- streaming upkeep of silver ---------------------------------------------------
+
+def upsert_feed_stream(spark: SparkSession, entity: str, folder: str, store: TableStore,
+                       table: str, checkpoint: str, files_per_batch: int | None = 1):
+    """Merge each arriving batch of a feed's files into its silver table.
+
+    Each micro-batch is cleansed, reduced to the newest row per key, stamped
+    with the batch's processing time and merged with
+    :func:`strata.operators.merge.upsert_if_newer` (replace if not older;
+    NULL times keep the stored row; NULL keys never match).  Replaying a
+    batch after a restart changes no business column.
+    """
+    from strata.schemas import RIDE_FEEDS
+    from strata.streaming.files import csv_stream, merge_each_batch
+
+    spec = ENTITIES[entity]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current = silver_current(entity, bronze_of(batch.drop("landed_file")))
+        store.create_or_upsert(current, table, [spec.key], CDC)
+
+    stream = csv_stream(spark, folder, RIDE_FEEDS[entity], files_per_batch)
+    return merge_each_batch(stream, checkpoint, merge)
+
+
+class DailyRideJob:
+    """The scheduled ride job: land new feed files, refresh silver, advance history.
+
+    ``run(day)`` is one scheduled run: every feed folder is landed with its
+    own file-stream checkpoint (new files only), silver is rebuilt from all
+    of bronze by newest-per-key and merged if not older (trips: high-water
+    mark, newest per trip, replace by key), and each history advances from
+    its silver table.  Entities run in parallel threads; Spark schedules
+    their jobs side by side.
+    """
+
+    FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
+
+    def __init__(self, spark: SparkSession, store: TableStore, feeds_root: str,
+                 bronze_root: str, checkpoint_root: str):
+        self.spark = use_utc(spark)
+        self.store = store
+        self.feeds_root = feeds_root
+        self.bronze_root = bronze_root
+        self.checkpoint_root = checkpoint_root
+        self.runs = 0
+
+    def _land(self) -> None:
+        from strata.schemas import RIDE_FEEDS
+        from strata.streaming.files import ingest_feeds
+
+        fs = self.store._fs(self.feeds_root)[0]
+        present = {f: (f"{self.feeds_root}/{f}", RIDE_FEEDS[f]) for f in self.FEEDS
+                   if fs.exists(self.store._Path(f"{self.feeds_root}/{f}"))}
+        ingest_feeds(self.spark, present, self.bronze_root, self.checkpoint_root)
+
+    def _bronze(self, entity: str) -> DataFrame | None:
+        from strata.streaming.files import LANDED_FILE, read_bronze
+
+        fs = self.store._fs(self.bronze_root)[0]
+        if not fs.exists(self.store._Path(f"{self.bronze_root}/{entity}/_spark_metadata")):
+            return None
+        return read_bronze(self.spark, f"{self.bronze_root}/{entity}").drop(LANDED_FILE)
+
+    def _refresh(self, entity: str, run_time: dt.datetime) -> None:
+        from strata.operators.history import snapshot_advance, snapshot_initial
+
+        bronze = self._bronze(entity)
+        if bronze is None:
+            return
+        spec = ENTITIES[entity]
+        silver_name = f"silver.{SILVER_NAMES[entity]}"
+        if entity == "trips":
+            if self.store.exists(silver_name):
+                target = self.store.read(silver_name)
+                self.store.overwrite(trips_next_load(target, bronze), silver_name)
+            else:
+                self.store.overwrite(trips_first_load(bronze), silver_name)
+        else:
+            self.store.create_or_upsert(silver_current(entity, bronze, run_time), silver_name,
+                                        [spec.key], CDC)
+        silver = self.store.read(silver_name)
+        hist_name = f"gold.{HISTORY_NAMES[entity]}"
+        if self.store.exists(hist_name):
+            nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
+        else:
+            nxt = snapshot_initial(silver, spec.key, CDC)
+        self.store.overwrite(nxt, hist_name)
+
+    def run(self, day: dt.date) -> None:
+        from concurrent.futures import ThreadPoolExecutor
+
+        self._land()
+        run_time = dt.datetime.combine(day, dt.time())
+        with ThreadPoolExecutor(max_workers=len(self.FEEDS)) as pool:
+            for f in [pool.submit(self._refresh, e, run_time) for e in self.FEEDS]:
+                f.result()
+        self.runs += 1
+
+    def report(self) -> DataFrame:
+        """Rows per bronze, silver and history table after the last run."""
+        counts = []
+        for entity in self.FEEDS:
+            bronze = self._bronze(entity)
+            counts.append((f"bronze.{entity}", 0 if bronze is None else bronze.count()))
+            for name in (f"silver.{SILVER_NAMES[entity]}", f"gold.{HISTORY_NAMES[entity]}"):
+                counts.append((name, self.store.row_count(name) if self.store.exists(name)
+                               else 0))
+        return with_counts(self.spark, counts, "table_name", "rows")
+
+
 # -- jobs: (spark, source_dir) -> DataFrame ----------------------------------------
 
 def _silver_job(entity: str):
