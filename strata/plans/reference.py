@@ -1,0 +1,13 @@
+"""DuckDB reference SQL kept beside the jobs, as an independent statement of
+what some jobs return (used by the test suite)."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL over the source tables registered as views."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
