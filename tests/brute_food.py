@@ -220,3 +220,135 @@ def duplicates(messages):
             groups.setdefault((m["topic"], bytes(m["value"])), []).append(m["kafka_ts"])
     return [dict(topic=t, value_md5=hashlib.md5(v).hexdigest(), copies=len(ts),
                  first_offset_ts=min(ts)) for (t, v), ts in groups.items() if len(ts) > 1]
+
+
+STATUS_ORDER = ["PLACED", "CONFIRMED", "PREPARING", "READY_FOR_PICKUP", "PICKED_UP",
+                "OUT_FOR_DELIVERY", "DELIVERED"]
+
+
+def daily_orders_by_city(orders):
+    cols = ["order_id", "customer_id", "restaurant_id", "city", "cuisine_type", "total_amount",
+            "subtotal", "taxes", "delivery_fee", "order_timestamp", "payment_method"]
+    rows = {tuple(o[c] for c in cols) for o in orders}
+    groups = {}
+    for r in rows:
+        o = dict(zip(cols, r))
+        if o["order_id"] is None or o["order_timestamp"] is None:
+            continue
+        g = groups.setdefault((o["order_timestamp"].date(), o["city"]), [set(), []])
+        g[0].add(o["order_id"])
+        if o["total_amount"] is not None:
+            g[1].append(o["total_amount"])
+    return [dict(order_date=d, city=c, orders=len(ids), revenue=sum(v) if v else None)
+            for (d, c), (ids, v) in groups.items()]
+
+
+def delivery_status_funnel(status):
+    groups = {}
+    for s in status:
+        if s["order_id"] is None or s["status"] is None:
+            continue
+        g = groups.setdefault(s["status"], [set(), 0])
+        g[0].add(s["order_id"])
+        g[1] += 1
+    return [dict(status=k, orders=len(v[0]), events=v[1]) for k, v in groups.items()]
+
+
+def complaints_by_category(actions):
+    groups = {}
+    for a in actions:
+        if a["action_type"] == "COMPLAINT":
+            reason = a["complaint_category"]
+        elif a["action_type"] == "CANCELLATION":
+            reason = a["cancellation_reason"]
+        else:
+            continue
+        g = groups.setdefault((a["action_type"], reason), [0, set()])
+        g[0] += 1
+        if a["order_id"] is not None:
+            g[1].add(a["order_id"])
+    return [dict(action_type=t, reason=r, actions=v[0], orders=len(v[1]))
+            for (t, r), v in groups.items()]
+
+
+def order_total_mismatch(orders):
+    out = {}
+    for o, t in zip([o for o in orders if o["order_id"] is not None and o["items"]],
+                    order_totals(orders)):
+        if t["subtotal"] is None:
+            continue
+
+        def differs(stated, computed):
+            if computed is None:
+                return False
+            return stated is None or abs(Decimal(repr(stated)) - Decimal(repr(computed))) \
+                > Decimal("0.005")
+        if (differs(o["subtotal"], t["subtotal"]) or differs(o["taxes"], t["taxes"])
+                or differs(o["total_amount"], t["total_amount"])):
+            out[o["order_id"]] = dict(order_id=o["order_id"], stated_total=o["total_amount"],
+                                      computed_total=t["total_amount"],
+                                      stated_taxes=o["taxes"], computed_taxes=t["taxes"])
+    return list(out.values())
+
+
+def orders_missing_lines(orders):
+    out = {}
+    for o in orders:
+        if o["order_id"] is None:
+            continue
+        state = "null" if o["items"] is None else ("empty" if len(o["items"]) == 0 else None)
+        if state:
+            k = (o["order_id"], state)
+            prev = out.get(k)
+            ts = o["order_timestamp"]
+            if prev is None or (ts is not None and (prev is None or prev[0] is None or ts > prev[0])):
+                out[k] = (ts,)
+    return [dict(order_id=k[0], items_state=k[1], order_timestamp=v[0]) for k, v in out.items()]
+
+
+def order_latest_delivery_status(status):
+    def rank(s):
+        r = STATUS_ORDER.index(s["status"]) + 1 if s["status"] in STATUS_ORDER else 0
+        return ((s["status_timestamp"] is not None, s["status_timestamp"] or 0), r,
+                (s["delivery_partner_id"] is not None, s["delivery_partner_id"] or ""))
+    best = {}
+    for s in status:
+        if s["order_id"] is None:
+            continue
+        if s["order_id"] not in best or rank(s) > rank(best[s["order_id"]]):
+            best[s["order_id"]] = s
+    return [dict(order_id=k, status=s["status"], status_timestamp=s["status_timestamp"],
+                 delivery_partner_id=s["delivery_partner_id"]) for k, s in best.items()]
+
+
+def topic_quality(messages):
+    from collections import Counter
+    main = {"orders": "order_id", "delivery_status": "order_id",
+            "restaurant-updates": "restaurant_id", "customer-actions": "order_id"}
+    out = {}
+    values = Counter()
+    for m in messages:
+        t = m["topic"]
+        r = out.setdefault(t, dict(topic=t, messages=0, null_values=0, not_json=0,
+                                   redelivered=0, missing_id=0, bad_time=0))
+        r["messages"] += 1
+        v = m["value"]
+        if v is None:
+            r["null_values"] += 1
+            continue
+        values[(t, bytes(v))] += 1
+        try:
+            obj = as_object(v.decode("utf-8"))
+        except UnicodeDecodeError:
+            obj = None
+        if obj is None:
+            r["not_json"] += 1
+            continue
+        mid = obj.get(main[t])
+        if not isinstance(mid, str):
+            r["missing_id"] += 1
+        if iso_time(obj.get("timestamp")) is None:
+            r["bad_time"] += 1
+    for (t, _), n in values.items():
+        out[t]["redelivered"] += n - 1
+    return list(out.values())

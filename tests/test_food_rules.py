@@ -75,3 +75,103 @@ def test_topic_landing_decodes_and_skips_nulls(spark, folder, messages):
                  value=brute_food.text_of(m["value"]))
             for m in messages if m["value"] is not None]
     _check(food.run_topic_landing(spark, folder), want)
+
+
+@pytest.fixture(scope="module")
+def orders(messages):
+    return brute_food.orders_silver(messages)
+
+
+@pytest.fixture(scope="module")
+def status(messages):
+    return brute_food.delivery_status_silver(messages)
+
+
+def test_daily_orders_by_city(spark, folder, orders):
+    _check(food.run_daily_orders_by_city(spark, folder), brute_food.daily_orders_by_city(orders))
+
+
+def test_delivery_status_funnel(spark, folder, status):
+    _check(food.run_delivery_status_funnel(spark, folder),
+           brute_food.delivery_status_funnel(status))
+
+
+def test_complaints_by_category(spark, folder, messages):
+    _check(food.run_complaints_by_category(spark, folder),
+           brute_food.complaints_by_category(brute_food.customer_actions_silver(messages)))
+
+
+def test_order_total_mismatch(spark, folder, orders):
+    _check(food.run_order_total_mismatch(spark, folder), brute_food.order_total_mismatch(orders))
+
+
+def test_orders_missing_lines(spark, folder, orders):
+    _check(food.run_orders_missing_lines(spark, folder), brute_food.orders_missing_lines(orders))
+
+
+def test_order_latest_delivery_status(spark, folder, status):
+    _check(food.run_order_latest_delivery_status(spark, folder),
+           brute_food.order_latest_delivery_status(status))
+
+
+def test_topic_quality_report(spark, folder, messages):
+    _check(food.run_topic_quality_report(spark, folder), brute_food.topic_quality(messages))
+
+
+def test_dim_customers_and_facts(spark, folder, orders, status):
+    _check(food.run_dim_customers(spark, folder),
+           [dict(t) for t in {tuple((c, o[c]) for c in ("customer_id", "delivery_city",
+                                                         "delivery_zip")) for o in orders}])
+    _check(food.run_fact_delivery_status(spark, folder), status)
+    lines = [dict(order_id=o["order_id"], item_id=it[0], item_name=it[1], price=it[3],
+                  quantity=it[2], total=it[4], order_timestamp=o["order_timestamp"])
+             for o in orders for it in (o["items"] or [])]
+    _check(food.run_fact_order_items(spark, folder), lines)
+
+
+def test_published_messages_read_back_as_the_dimension(spark, folder):
+    from pyspark.sql import functions as F
+
+    from strata.schemas import FOOD_PAYLOADS
+
+    from strata.functions.time import parse_iso_local
+
+    msgs = food.run_restaurant_update_publish(spark, folder)
+    assert msgs.where(F.col("key").isNotNull()).count() == 0
+    dim = food.run_dim_restaurant(spark, folder)
+    cols = list(food.DIM_RESTAURANT_COLUMNS)
+    schema = ", ".join(f"{f.name} {'string' if f.name == 'update_timestamp' else f.dataType.simpleString()}"
+                       for f in dim.schema.fields)
+    back = msgs.select(F.from_json("value", schema).alias("m")).select("m.*") \
+        .withColumn("update_timestamp", parse_iso_local("update_timestamp"))
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, dim.select(*cols).collect()), key=repr)
+    assert set(cols) - {"update_timestamp"} <= set(FOOD_PAYLOADS["restaurant-updates"].fieldNames())
+
+
+def test_open_restaurants_view_follows_rebuilds(spark, folder):
+    view = food.run_open_restaurants_view(spark, folder)
+    dim = food.run_dim_restaurant(spark, folder)
+    want = dim.where("is_accepting_orders = true").count()
+    assert view.count() == want
+    assert spark.table("open_restaurants").count() == want
+
+
+def test_approximate_counts_within_five_percent(spark, folder):
+    from strata.plans import checks
+
+    est = {r["source"]: r for r in checks.run_feed_distinct_keys_approx(spark, folder).collect()}
+    assert set(est) == {"customers", "drivers", "vehicles", "locations", "trips", "payments",
+                        "orders", "delivery_status", "restaurant-updates", "customer-actions"}
+    log = spark.read.parquet(f"{folder}/ride_trip_log.parquet")
+    exact = log.where("trip_id is not null").select("trip_id").distinct().count()
+    assert abs(est["trips"]["approx_keys"] - exact) <= 0.05 * exact
+    assert est["trips"]["exact_rows"] == log.count()
+    from pyspark.sql import functions as F
+
+    daily = food.run_daily_active_customers_approx(spark, folder)
+    exact_daily = (food.run_fact_orders(spark, folder).where("order_timestamp is not null")
+                   .groupBy(F.to_date("order_timestamp").alias("order_date"))
+                   .agg(F.count_distinct("customer_id").alias("exact")))
+    for r in daily.join(exact_daily, "order_date").collect():
+        assert abs(r["approx_customers"] - r["exact"]) <= 0.05 * r["exact"]
