@@ -409,85 +409,84 @@ def upsert_feed_stream(spark: SparkSession, entity: str, folder: str, store: Tab
 
 
 class DailyRideJob:
-    """The scheduled ride job: land new feed files, refresh silver, advance history.
-
-    ``run(day)`` is one scheduled run: every feed folder is landed with its
-    own file-stream checkpoint (new files only), silver is rebuilt from all
-    of bronze by newest-per-key and merged if not older (trips: high-water
-    mark, newest per trip, replace by key), and each history advances from
-    its silver table.  Entities run in parallel threads; Spark schedules
-    their jobs side by side.
+    """The scheduled ride job over feed folders that receive one file per day.
+
+    Each feed is one file stream taking one file per micro-batch, so every
+    batch is one arrival day.  A batch is landed in bronze (its own folder,
+    overwritten on replay), merged into silver (newest row per key, replace
+    if not older; trips: rows above the high-water mark, newest per trip,
+    replace by key) and snapshotted into history.  Every step gives the same
+    tables when a batch is replayed after a failure.  The six feeds run as
+    six concurrent queries.
     """
 
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
 
     def __init__(self, spark: SparkSession, store: TableStore, feeds_root: str,
-                 bronze_root: str, checkpoint_root: str):
+                 checkpoint_root: str):
         self.spark = use_utc(spark)
         self.store = store
         self.feeds_root = feeds_root
-        self.bronze_root = bronze_root
         self.checkpoint_root = checkpoint_root
-        self.runs = 0
 
-    def _land(self) -> None:
-        from strata.schemas import RIDE_FEEDS
-        from strata.streaming.files import ingest_feeds
-
-        fs = self.store._fs(self.feeds_root)[0]
-        present = {f: (f"{self.feeds_root}/{f}", RIDE_FEEDS[f]) for f in self.FEEDS
-                   if fs.exists(self.store._Path(f"{self.feeds_root}/{f}"))}
-        ingest_feeds(self.spark, present, self.bronze_root, self.checkpoint_root)
-
-    def _bronze(self, entity: str) -> DataFrame | None:
-        from strata.streaming.files import LANDED_FILE, read_bronze
-
-        fs = self.store._fs(self.bronze_root)[0]
-        if not fs.exists(self.store._Path(f"{self.bronze_root}/{entity}/_spark_metadata")):
-            return None
-        return read_bronze(self.spark, f"{self.bronze_root}/{entity}").drop(LANDED_FILE)
+    def bronze_location(self, entity: str) -> str:
+        return self.store.location(f"bronze.{entity}")
 
-    def _refresh(self, entity: str, run_time: dt.datetime) -> None:
+    def _merge_batch(self, entity: str):
         from strata.operators.history import snapshot_advance, snapshot_initial
+        from strata.streaming.files import LANDED_FILE
 
-        bronze = self._bronze(entity)
-        if bronze is None:
-            return
         spec = ENTITIES[entity]
         silver_name = f"silver.{SILVER_NAMES[entity]}"
-        if entity == "trips":
-            if self.store.exists(silver_name):
-                target = self.store.read(silver_name)
-                self.store.overwrite(trips_next_load(target, bronze), silver_name)
-            else:
-                self.store.overwrite(trips_first_load(bronze), silver_name)
-        else:
-            self.store.create_or_upsert(silver_current(entity, bronze, run_time), silver_name,
-                                        [spec.key], CDC)
-        silver = self.store.read(silver_name)
         hist_name = f"gold.{HISTORY_NAMES[entity]}"
-        if self.store.exists(hist_name):
-            nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
-        else:
-            nxt = snapshot_initial(silver, spec.key, CDC)
-        self.store.overwrite(nxt, hist_name)
 
-    def run(self, day: dt.date) -> None:
-        from concurrent.futures import ThreadPoolExecutor
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(
+                f"{self.bronze_location(entity)}/batch={batch_id:08d}")
+            day = batch.agg(F.max(arrival_day(LANDED_FILE))).first()[0]
+            if day is None:
+                return
+            rows = batch.drop(LANDED_FILE)
+            run_time = dt.datetime.combine(day, dt.time())
+            if entity == "trips":
+                target = self.store.read(silver_name) if self.store.exists(silver_name) else None
+                nxt = trips_first_load(rows) if target is None else trips_next_load(target, rows)
+                self.store.overwrite(nxt, silver_name)
+            else:
+                self.store.create_or_upsert(silver_current(entity, rows, run_time), silver_name,
+                                            [spec.key], CDC)
+            silver = self.store.read(silver_name)
+            if self.store.exists(hist_name):
+                nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
+            else:
+                nxt = snapshot_initial(silver, spec.key, CDC)
+            self.store.overwrite(nxt, hist_name)
 
-        self._land()
-        run_time = dt.datetime.combine(day, dt.time())
-        with ThreadPoolExecutor(max_workers=len(self.FEEDS)) as pool:
-            for f in [pool.submit(self._refresh, e, run_time) for e in self.FEEDS]:
-                f.result()
-        self.runs += 1
+        return merge
+
+    def run(self) -> None:
+        """Process every file present, one day per batch, and stop."""
+        from strata.schemas import RIDE_FEEDS
+        from strata.streaming.files import csv_stream, merge_each_batch
+
+        queries = [merge_each_batch(csv_stream(self.spark, f"{self.feeds_root}/{e}",
+                                               RIDE_FEEDS[e], 1),
+                                    f"{self.checkpoint_root}/{e}", self._merge_batch(e))
+                   for e in self.FEEDS]
+        for q in queries:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise RuntimeError(str(q.exception()))
 
     def report(self) -> DataFrame:
         """Rows per bronze, silver and history table after the last run."""
+        from strata.schemas import RIDE_FEEDS
+        from strata.streaming.files import read_bronze
+
         counts = []
         for entity in self.FEEDS:
-            bronze = self._bronze(entity)
-            counts.append((f"bronze.{entity}", 0 if bronze is None else bronze.count()))
+            bronze = read_bronze(self.spark, self.bronze_location(entity), RIDE_FEEDS[entity])
+            counts.append((f"bronze.{entity}", bronze.count()))
             for name in (f"silver.{SILVER_NAMES[entity]}", f"gold.{HISTORY_NAMES[entity]}"):
                 counts.append((name, self.store.row_count(name) if self.store.exists(name)
                                else 0))
