@@ -9,6 +9,7 @@ assumed; old versions are kept for inspection.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,37 @@ class TableStore:
         writer.parquet(path)
         return self.read(name)
 
+    def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str]) -> list[str]:
+        """Write ``df`` once, split by ``column`` into several tables.
+
+        ``tables`` maps a value of ``column`` to a table name.  One job writes
+        all rows partitioned by ``column``; each value present becomes the new
+        version of its table, and tables whose value has no rows keep their
+        contents.  Returns the tables replaced.
+        """
+        from urllib.parse import unquote
+
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.partitionBy(column).parquet(staging)
+        fs, base = self._fs(staging)
+        replaced = []
+        for st in fs.listStatus(base):
+            part = st.getPath().getName()
+            if not st.isDirectory() or not part.startswith(f"{column}="):
+                continue
+            value = unquote(part.split("=", 1)[1])
+            name = tables.get(value)
+            if name is None:
+                continue
+            versions = self._versions(name)
+            nxt = (versions[-1] + 1) if versions else 1
+            target = self._Path(f"{self.location(name)}/{_VERSION}{nxt:06d}")
+            fs.mkdirs(target.getParent())
+            fs.rename(st.getPath(), target)
+            fs.create(self._Path(target, "_SUCCESS")).close()
+            replaced.append(name)
+        return replaced
+
     def overwrite_if_nonempty(self, df: DataFrame, name: str) -> bool:
         """Replace the table only when ``df`` has rows; otherwise keep the old contents."""
         if df.isEmpty():

@@ -53,13 +53,17 @@ def landed_text(messages: DataFrame, topic: str) -> DataFrame:
 def land_topics(messages: DataFrame, store: TableStore,
                 tables: Mapping[str, str]) -> dict[str, int]:
     """Land each topic's text in its raw table, replacing the old contents
-    only when the topic has messages.  Returns the row count per raw table
-    (the stored count when a table was kept)."""
-    counts = {}
-    for topic, table in tables.items():
-        store.overwrite_if_nonempty(landed_text(messages, topic), table)
-        counts[table] = store.row_count(table) if store.exists(table) else 0
-    return counts
+    only when the topic has messages.
+
+    One scan of the messages writes all topics, split by topic; a topic with
+    no message writes nothing, so its table keeps the old contents.  Returns
+    the row count per raw table (the stored count when a table was kept).
+    """
+    rows = (messages.where(F.col("value").isNotNull() & F.col("topic").isin(*tables))
+            .select("topic", utf8_text("value").alias("value")))
+    store.overwrite_split(rows, "topic", dict(tables))
+    return {table: store.row_count(table) if store.exists(table) else 0
+            for table in tables.values()}
 
 
 def unreadable_reason(value: str | Column = "value") -> Column:
