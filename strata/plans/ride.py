@@ -260,13 +260,17 @@ def payments_by_online_status(silver: DataFrame) -> DataFrame:
 
 
 def trips_per_customer(trips: DataFrame) -> DataFrame:
-    """Trips, completed trips and completed fares per customer.  The counts
-    are partial aggregations, so a customer holding a large share of all
-    trips is summed map-side before the shuffle."""
+    """Trips, completed trips and completed fares per customer.
+
+    Silver trips hold one row per non-null trip_id, so counting non-null
+    ids counts distinct trips.  All three are plain partial aggregations: a
+    customer holding a large share of all trips is summed map-side, and only
+    one row per customer and map partition is shuffled.
+    """
     done = F.col("trip_status") == "Completed"
     return trips.groupBy("customer_id").agg(
-        F.count_distinct("trip_id").alias("trips"),
-        F.count_distinct(F.when(done, F.col("trip_id"))).alias("completed"),
+        F.count("trip_id").alias("trips"),
+        F.count(F.when(done, F.col("trip_id"))).alias("completed"),
         F.sum(F.when(done, F.col("fare_amount"))).alias("fare"))
 
 
@@ -300,15 +304,14 @@ def feed_quality(feed: str, log: DataFrame) -> DataFrame:
         F.count_if(F.col(CDC).isNull()).alias("null_times"),
         F.count_if(late).alias("late_rows"))
     distinct_rows = log.select(*content).distinct()
-    repeated = distinct_rows.agg(F.count(F.lit(1)).alias("__distinct"))
+    n_distinct = distinct_rows.agg(F.count(F.lit(1))).scalar()
     at_time = (distinct_rows.where(F.col(key).isNotNull() & F.col(CDC).isNotNull())
                .groupBy(key, CDC).agg(F.count(F.lit(1)).alias("__n")))
     tied = (at_time.groupBy(key).agg(F.max(F.struct(CDC, "__n")).alias("__top"))
-            .agg(F.count_if(F.col("__top.__n") >= 2).alias("tied_keys")))
-    return (basic.crossJoin(repeated).crossJoin(tied)
-            .select(F.lit(feed).alias("feed"), "rows", "null_keys", "null_times",
-                    (F.col("rows") - F.col("__distinct")).alias("repeated_rows"),
-                    "tied_keys", "late_rows"))
+            .agg(F.count_if(F.col("__top.__n") >= 2))).scalar()
+    return basic.select(F.lit(feed).alias("feed"), "rows", "null_keys", "null_times",
+                        (F.col("rows") - n_distinct).alias("repeated_rows"),
+                        tied.alias("tied_keys"), "late_rows")
 
 
 # -- the pipeline -------------------------------------------------------------------
