@@ -379,6 +379,8 @@ class FoodPipeline:
             stored = self.store.overwrite(df_fn(), name)
             self.counts[name.split(".")[1]] = stored.count()
             self._built.add(name)
+            # Views defined over `<layer>_<name>` follow every rebuild.
+            self.store.view(name, stored)
         return self.store.read(name)
 
     def silver(self, name: str) -> DataFrame:
@@ -396,7 +398,7 @@ class FoodPipeline:
         """Replace the view of restaurants accepting orders over the stored
         dimension; the view follows later rebuilds of the dimension."""
         dim_view = "gold_dim_restaurant"
-        self.store.view(dim_view, self.gold("dim_restaurant"))
+        self.gold("dim_restaurant")
         self.spark.sql("CREATE OR REPLACE TEMP VIEW open_restaurants AS "
                        + OPEN_RESTAURANTS_SQL.format(dim=dim_view))
         return self.spark.table("open_restaurants")

@@ -3,7 +3,8 @@
 Each write goes to a new numbered version folder and becomes visible once
 Spark's commit marker is in place, so a job may overwrite a table it reads
 (the new state never replaces files the running query still scans), and a
-failed write leaves the previous version current.  One writer per table is
+failed write leaves the previous version current; the next write numbers
+past the failed folder.  One writer per table is
 assumed; old versions are kept for inspection.
 """
 
@@ -38,7 +39,9 @@ class TableStore:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
+        """Version numbers of a table; with ``committed=False`` also folders
+        left by writes that failed before committing."""
         fs, base = self._fs(self.location(name))
         if not fs.exists(base):
             return []
@@ -46,10 +49,15 @@ class TableStore:
         for st in fs.listStatus(base):
             n = st.getPath().getName()
             if st.isDirectory() and n.startswith(_VERSION) and n[1:].isdigit():
-                if fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+                if not committed or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
                     found.append(int(n[1:]))
         return sorted(found)
 
+    def _next_path(self, name: str) -> str:
+        versions = self._versions(name, committed=False)
+        nxt = (versions[-1] + 1) if versions else 1
+        return f"{self.location(name)}/{_VERSION}{nxt:06d}"
+
     def _current_path(self, name: str) -> str | None:
         versions = self._versions(name)
         if not versions:
@@ -74,9 +82,7 @@ class TableStore:
     def overwrite(self, df: DataFrame, name: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace the table's contents with ``df``; returns the stored table."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = f"{self.location(name)}/{_VERSION}{nxt:06d}"
+        path = self._next_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -105,9 +111,7 @@ class TableStore:
             name = tables.get(value)
             if name is None:
                 continue
-            versions = self._versions(name)
-            nxt = (versions[-1] + 1) if versions else 1
-            target = self._Path(f"{self.location(name)}/{_VERSION}{nxt:06d}")
+            target = self._Path(self._next_path(name))
             fs.mkdirs(target.getParent())
             fs.rename(st.getPath(), target)
             fs.create(self._Path(target, "_SUCCESS")).close()

@@ -149,12 +149,20 @@ def test_published_messages_read_back_as_the_dimension(spark, folder):
     assert set(cols) - {"update_timestamp"} <= set(FOOD_PAYLOADS["restaurant-updates"].fieldNames())
 
 
-def test_open_restaurants_view_follows_rebuilds(spark, folder):
-    view = food.run_open_restaurants_view(spark, folder)
-    dim = food.run_dim_restaurant(spark, folder)
-    want = dim.where("is_accepting_orders = true").count()
-    assert view.count() == want
-    assert spark.table("open_restaurants").count() == want
+def test_open_restaurants_view_follows_rebuilds(spark, folder, tmp_path):
+    from strata.sources.tables import TableStore, read_source
+
+    messages = read_source(spark, folder, "food_messages")
+    early = messages.where("kafka_ts < timestamp'2026-04-01 00:00:00'")
+    first = food.FoodPipeline(spark, early, TableStore(spark, str(tmp_path / "a")))
+    view = first.open_restaurants()
+    assert view.count() == first.gold("dim_restaurant").where("is_accepting_orders").count()
+    rebuilt = food.FoodPipeline(spark, messages, TableStore(spark, str(tmp_path / "b")))
+    dim = rebuilt.gold("dim_restaurant")
+    want = sorted(r[0] for r in dim.where("is_accepting_orders = true")
+                  .select("restaurant_id").collect())
+    assert sorted(r[0] for r in spark.table("open_restaurants").select("restaurant_id")
+                  .collect()) == want
 
 
 def test_approximate_counts_within_five_percent(spark, folder):

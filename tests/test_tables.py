@@ -34,3 +34,15 @@ def test_batch_refresh_rerun_gives_the_same_counts(spark, small, tmp_path):
     first = sorted(map(tuple, FoodPipeline(spark, messages, store).refresh().collect()))
     second = sorted(map(tuple, FoodPipeline(spark, messages, store).refresh().collect()))
     assert first == second and len(first) == 15
+
+
+def test_failed_write_leaves_the_previous_version(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.overwrite(spark.createDataFrame([(1,)], "a int"), "silver.t")
+    # A folder with no commit marker, as a write that died midway leaves it.
+    spark.createDataFrame([(9,)], "a int").write.parquet(store.location("silver.t") + "/v000002")
+    import os
+    os.remove(os.path.join(store.location("silver.t"), "v000002", "_SUCCESS"))
+    assert [r.a for r in store.read("silver.t").collect()] == [1]
+    store.overwrite(spark.createDataFrame([(2,)], "a int"), "silver.t")
+    assert [r.a for r in store.read("silver.t").collect()] == [2]
