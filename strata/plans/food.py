@@ -376,8 +376,8 @@ class FoodPipeline:
 
     def _build(self, name: str, df_fn) -> DataFrame:
         if name not in self._built:
-            stored = self.store.overwrite(df_fn(), name)
-            self.counts[name.split(".")[1]] = stored.count()
+            stored, rows = self.store.overwrite_counted(df_fn(), name)
+            self.counts[name.split(".")[1]] = rows
             self._built.add(name)
             # Views defined over `<layer>_<name>` follow every rebuild.
             self.store.view(name, stored)

@@ -341,11 +341,11 @@ class RidePipeline:
             return self.store.read(name)
         bronze = bronze_of(self.log(entity))
         if entity == "trips":
-            stored = self.store.overwrite(trips_first_load(bronze), name)
+            stored, rows = self.store.overwrite_counted(trips_first_load(bronze), name)
         else:
-            stored = self.store.create_or_upsert(silver_current(entity, bronze), name,
-                                                 [ENTITIES[entity].key], CDC)
-        self.counts[SILVER_NAMES[entity]] = stored.count()
+            # An empty silver table: the first run creates it.
+            stored, rows = self.store.overwrite_counted(silver_current(entity, bronze), name)
+        self.counts[SILVER_NAMES[entity]] = rows
         return stored
 
     def trips_daily(self) -> DataFrame:

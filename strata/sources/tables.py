@@ -89,6 +89,15 @@ class TableStore:
         writer.parquet(path)
         return self.read(name)
 
+    def overwrite_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """:meth:`overwrite`, also returning the rows written, counted while
+        writing (no second pass over the data)."""
+        from pyspark.sql import Observation
+
+        seen = Observation(f"rows_{name.replace('.', '_')}_{uuid.uuid4().hex[:8]}")
+        stored = self.overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+        return stored, int(seen.get["rows"])
+
     def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str]) -> list[str]:
         """Write ``df`` once, split by ``column`` into several tables.
 
