@@ -293,6 +293,38 @@ def driver_trip_summary(trips: DataFrame, drivers: DataFrame) -> DataFrame:
                                                           "driver_rating")
 
 
+def trip_payment_reconciliation(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Match current trips with current payments by trip_id.
+
+    Per trip_id seen on either side: the trip's status and fare, how many
+    payments point at it and the sum of its successful payments, and a
+    state: ``no_trip`` (payments for an unknown trip), ``no_payment``,
+    ``amount_mismatch`` (a completed trip whose successful payments differ
+    from the fare by more than half a cent, or are missing) or ``ok``.
+    Payments are summed per trip first, so the full outer join pairs one
+    row per trip on each side.
+    """
+    paid = (payments.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.sum(F.when(F.col("payment_status") == "Success", F.col("amount")))
+                 .alias("paid_amount")))
+    t = trips.where(F.col("trip_id").isNotNull()).select(
+        "trip_id", "trip_status", "fare_amount", F.lit(True).alias("__has_trip"))
+    j = t.join(paid, "trip_id", "full_outer")
+    fare = F.col("fare_amount").cast("decimal(20,6)")
+    got = F.col("paid_amount").cast("decimal(20,6)")
+    state = (F.when(F.col("__has_trip").isNull(), F.lit("no_trip"))
+             .when(F.col("payments").isNull(), F.lit("no_payment"))
+             .when((F.col("trip_status") == "Completed")
+                   & (got.isNull() | fare.isNull()
+                      | (F.abs(got - fare) > F.lit(0.005).cast("decimal(20,6)"))),
+                   F.lit("amount_mismatch"))
+             .otherwise(F.lit("ok")))
+    return j.select("trip_id", "trip_status", "fare_amount",
+                    F.coalesce("payments", F.lit(0)).alias("payments"), "paid_amount",
+                    state.alias("state"))
+
+
 def feed_quality(feed: str, log: DataFrame) -> DataFrame:
     """Faults in one feed's landed rows (see :func:`run_feed_quality_report`)."""
     key = ENTITIES[feed].key
@@ -610,6 +642,13 @@ def run_driver_trip_summary(spark, source_dir):
     return driver_trip_summary(p.trips_daily(), p.silver("drivers"))
 
 
+def run_trip_payment_reconciliation(spark, source_dir):
+    """Current trips against current payments; written to a quality table."""
+    p = RidePipeline.for_job(spark, source_dir, "ride_trip_payment_reconciliation")
+    return p.store.overwrite(trip_payment_reconciliation(p.trips_daily(), p.silver("payments")),
+                             "quality.trip_payment_reconciliation")
+
+
 def run_feed_quality_report(spark, source_dir):
     """Per feed: rows, NULL keys, NULL times, repeated rows, keys whose newest
     time is carried by differing rows, and rows landed two or more days late."""

@@ -98,3 +98,38 @@ def test_driver_as_of_picks_the_valid_version(spark, folder):
     assert len({r["driver_id"] for r in rows}) == len(rows)
     assert all(r["valid_from"] <= t < r["valid_to"] for r in rows)
     assert all(isinstance(r["valid_to"], dt.datetime) for r in rows)
+
+
+def test_trip_payment_reconciliation(spark, folder):
+    from decimal import Decimal
+
+    trips = _rows(ride.run_trips_incremental(spark, folder))
+    payments = _rows(ride.run_payments_silver(spark, folder))
+    by_trip = {}
+    for p in payments:
+        if p["trip_id"] is None:
+            continue
+        agg = by_trip.setdefault(p["trip_id"], [0, None])
+        agg[0] += 1
+        if p["payment_status"] == "Success" and p["amount"] is not None:
+            agg[1] = (agg[1] or 0) + p["amount"]
+    trip_by_id = {t["trip_id"]: t for t in trips if t["trip_id"] is not None}
+    want = []
+    for tid in set(trip_by_id) | set(by_trip):
+        t = trip_by_id.get(tid)
+        n, paid = by_trip.get(tid, [0, None])
+        if t is None:
+            state = "no_trip"
+        elif tid not in by_trip:
+            state = "no_payment"
+        elif t["trip_status"] == "Completed" and (
+                paid is None or t["fare_amount"] is None
+                or abs(Decimal(repr(paid)) - Decimal(repr(t["fare_amount"]))) > Decimal("0.005")):
+            state = "amount_mismatch"
+        else:
+            state = "ok"
+        want.append(dict(trip_id=tid, trip_status=t and t["trip_status"],
+                         fare_amount=t and t["fare_amount"], payments=n, state=state))
+    got = _rows(ride.run_trip_payment_reconciliation(spark, folder))
+    cols = ["trip_id", "trip_status", "fare_amount", "payments", "state"]
+    assert _bag(got, cols) == _bag(want, cols)
