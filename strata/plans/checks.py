@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import duplicate_keys, null_count, null_rows
 from strata.plans.food import APPROX_RSD, FoodPipeline, topic_key_estimates
+from strata.plans.parallel import each
 from strata.plans.ride import ENTITIES, RidePipeline, feed_log
 from strata.session import new_run_dir, use_utc
 from strata.sources.tables import TableStore, read_source
@@ -34,6 +35,8 @@ def _pipelines(spark: SparkSession, source_dir: str, job: str):
 
 
 def _key_tables(ride: RidePipeline, food: FoodPipeline, with_not_null_extras: bool):
+    each(ride.silver, RIDE_UNIQUE)
+    each(food.silver, ["orders", "delivery_status", "restaurant_updates", "customer_actions"])
     tables = [(e, ENTITIES[e].key, ride.silver(e)) for e in RIDE_UNIQUE]
     tables += [(name, col, food.gold(name)) for name, col in FOOD_UNIQUE]
     if with_not_null_extras:

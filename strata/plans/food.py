@@ -15,6 +15,7 @@ from strata.functions.time import parse_iso_local
 from strata.operators.dedup import latest_per_key
 from strata.operators.nested import explode_items, flatten_struct
 from strata.operators.orders import order_totals
+from strata.plans.parallel import each
 from strata.schemas import (
     DELIVERY_STATUS_ORDER, FOOD_MAIN_IDS, FOOD_PAYLOADS, FOOD_RAW_TABLES,
 )
@@ -406,11 +407,10 @@ class FoodPipeline:
     def refresh(self) -> DataFrame:
         """Land, rebuild all silver and gold tables, and report row counts."""
         self.land()
-        for name in ("orders", "order_items", "delivery_status", "restaurant_updates",
-                     "customer_actions"):
-            self.silver(name)
-        for name in GOLD:
-            self.gold(name)
+        each(self.silver, ["orders", "delivery_status", "restaurant_updates",
+                           "customer_actions"])
+        each(lambda name: self.silver(name) if name == "order_items" else self.gold(name),
+             ["order_items", *GOLD])
         order = [*FOOD_RAW_TABLES.values(), "orders", "order_items", "delivery_status",
                  "restaurant_updates", "customer_actions", *GOLD]
         return with_counts(self.spark, [(n, self.counts[n]) for n in order], "table_name",

@@ -23,7 +23,7 @@ from strata.operators.history import (
     as_of, broken_intervals, current_versions, replay_history,
 )
 from strata.operators.merge import after_high_water, upsert_by_key
-from strata.operators.quality import duplicate_keys, null_count
+from strata.plans.parallel import each
 from strata.schemas import CDC, RIDE_FEEDS, RIDE_LOG_TABLES
 from strata.session import new_run_dir, use_utc
 from strata.sources.tables import TableStore, read_source, with_counts
@@ -394,13 +394,13 @@ class RidePipeline:
         return self.store.read(name)
 
     def refresh_silver(self) -> DataFrame:
-        for entity in ("customers", "drivers", "locations", "vehicles", "payments", "trips"):
-            self.silver(entity)
+        each(self.silver, ["customers", "drivers", "locations", "vehicles", "payments", "trips"])
         return with_counts(self.spark, [(SILVER_NAMES[e], self.counts[SILVER_NAMES[e]])
                                         for e in ENTITIES], "table_name", "rows")
 
     def snapshot_all(self) -> DataFrame:
         """All six histories after the daily runs, with version counts."""
+        each(self.history, list(HISTORY_NAMES))
         parts = []
         for entity, table in HISTORY_NAMES.items():
             h = self.history(entity)
@@ -597,6 +597,7 @@ def run_fact_trips_current(spark, source_dir):
 
 def run_history_interval_check(spark, source_dir):
     p = RidePipeline.for_job(spark, source_dir, "ride_history_interval_check")
+    each(p.history, list(HISTORY_NAMES))
     parts = []
     for entity, table in HISTORY_NAMES.items():
         bad = broken_intervals(p.history(entity), ENTITIES[entity].key)
