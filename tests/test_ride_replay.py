@@ -1,7 +1,6 @@
 """The one-pass replays of daily ride runs equal a day-by-day simulation."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import ride
 from strata.schemas import CDC
