@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.json import parse_json
 from strata.functions.time import parse_iso_local
 from strata.operators.dedup import latest_per_key
-from strata.operators.nested import explode_items, flatten_struct
+from strata.operators.nested import expand_struct, explode_items, flatten_struct
 from strata.operators.orders import order_totals
 from strata.plans.parallel import each
 from strata.schemas import (
@@ -36,7 +36,7 @@ ORDER_COLUMNS = ("order_id", "customer_id", "restaurant_id", "restaurant_name",
 
 
 def _parsed(raw: DataFrame, topic: str) -> DataFrame:
-    return raw.select(parse_json("value", FOOD_PAYLOADS[topic]).alias("m")).select("m.*")
+    return expand_struct(raw.select(parse_json("value", FOOD_PAYLOADS[topic]).alias("m")), "m")
 
 
 def orders_silver(raw: DataFrame) -> DataFrame:
