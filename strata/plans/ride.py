@@ -248,9 +248,16 @@ def history_after_daily_runs(entity: str, log: DataFrame) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------------
 
-def trip_version_rank(log: DataFrame) -> DataFrame:
+def trip_version_rank(log: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Every trip row numbered from its trip's newest version (1) to oldest.
+
+    A full ranking keeps every row, so a trip_id group holding a large share
+    of the log (NULL ids, a replayed key) is ranked through a global sort
+    rather than one task.
+    """
     ranked = recency_rank(log, ["trip_id"], CDC,
-                          tie_break=[c for c in log.columns if c not in ("trip_id", CDC)])
+                          tie_break=[c for c in log.columns if c not in ("trip_id", CDC)],
+                          skew_safe=True, hot_rows=hot_rows)
     return ranked.select("trip_id", CDC, "trip_status", "source_file", "version_rank")
 
 

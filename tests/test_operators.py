@@ -197,3 +197,16 @@ def test_no_python_udfs(module):
 
     src = inspect.getsource(importlib.import_module(module))
     assert "udf(" not in src and "pandas_udf" not in src
+
+
+@pytest.mark.parametrize("hot_rows", [3, 10**9])
+def test_skew_safe_rank_equals_the_window(spark, hot_rows):
+    from strata.operators.dedup import recency_rank
+
+    rows = [(None if i % 5 == 0 else i % 3, T(i % 7), f"v{i % 4}") for i in range(200)]
+    rows += [(None, T(1), "v1")] * 3  # identical rows take consecutive numbers
+    df = _df(spark, rows, "k bigint, t timestamp, v string").repartition(7)
+    plain = recency_rank(df, ["k"], "t")
+    safe = recency_rank(df, ["k"], "t", skew_safe=True, hot_rows=hot_rows)
+    assert sorted(map(tuple, safe.collect()), key=repr) == \
+        sorted(map(tuple, plain.collect()), key=repr)

@@ -133,3 +133,11 @@ def test_trip_payment_reconciliation(spark, folder):
     got = _rows(ride.run_trip_payment_reconciliation(spark, folder))
     cols = ["trip_id", "trip_status", "fare_amount", "payments", "state"]
     assert _bag(got, cols) == _bag(want, cols)
+
+
+def test_trip_version_rank_sort_path_equals_window_path(spark, folder):
+    log = ride.feed_log(spark, folder, "trips")
+    cols = ["trip_id", CDC, "trip_status", "source_file", "version_rank"]
+    forced = _rows(ride.trip_version_rank(log, hot_rows=2))
+    plain = _rows(ride.trip_version_rank(log, hot_rows=10**12))
+    assert _bag(forced, cols) == _bag(plain, cols)
