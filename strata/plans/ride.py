@@ -458,8 +458,8 @@ class DailyRideJob:
     overwritten on replay), merged into silver (newest row per key, replace
     if not older; trips: rows above the high-water mark, newest per trip,
     replace by key) and snapshotted into history.  Every step gives the same
-    tables when a batch is replayed after a failure.  The six feeds run as
-    six concurrent queries.
+    tables when a batch is replayed after a failure (only the processing
+    time of silver rows moves).  The six feeds run as six concurrent queries.
     """
 
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
@@ -483,26 +483,28 @@ class DailyRideJob:
         hist_name = f"gold.{HISTORY_NAMES[entity]}"
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(
-                f"{self.bronze_location(entity)}/batch={batch_id:08d}")
-            day = batch.agg(F.max(arrival_day(LANDED_FILE))).first()[0]
-            if day is None:
-                return
-            rows = batch.drop(LANDED_FILE)
-            run_time = dt.datetime.combine(day, dt.time())
-            if entity == "trips":
-                target = self.store.read(silver_name) if self.store.exists(silver_name) else None
-                nxt = trips_first_load(rows) if target is None else trips_next_load(target, rows)
-                self.store.overwrite(nxt, silver_name)
-            else:
-                self.store.create_or_upsert(silver_current(entity, rows, run_time), silver_name,
-                                            [spec.key], CDC)
-            silver = self.store.read(silver_name)
-            if self.store.exists(hist_name):
-                nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
-            else:
-                nxt = snapshot_initial(silver, spec.key, CDC)
-            self.store.overwrite(nxt, hist_name)
+            batch = batch.persist()
+            try:
+                batch.write.mode("overwrite").parquet(
+                    f"{self.bronze_location(entity)}/batch={batch_id:08d}")
+                rows = batch.drop(LANDED_FILE)
+                if entity == "trips":
+                    target = (self.store.read(silver_name) if self.store.exists(silver_name)
+                              else None)
+                    nxt = (trips_first_load(rows) if target is None
+                           else trips_next_load(target, rows))
+                    self.store.overwrite(nxt, silver_name)
+                else:
+                    self.store.create_or_upsert(silver_current(entity, rows), silver_name,
+                                                [spec.key], CDC)
+                silver = self.store.read(silver_name)
+                if self.store.exists(hist_name):
+                    nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
+                else:
+                    nxt = snapshot_initial(silver, spec.key, CDC)
+                self.store.overwrite(nxt, hist_name)
+            finally:
+                batch.unpersist()
 
         return merge
 
