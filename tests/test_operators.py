@@ -210,3 +210,45 @@ def test_skew_safe_rank_equals_the_window(spark, hot_rows):
     safe = recency_rank(df, ["k"], "t", skew_safe=True, hot_rows=hot_rows)
     assert sorted(map(tuple, safe.collect()), key=repr) == \
         sorted(map(tuple, plain.collect()), key=repr)
+
+
+_rows_strategy = st.lists(
+    st.tuples(st.integers(1, 4), st.integers(0, 6) | st.none(), st.sampled_from(["x", "y", "z"])),
+    max_size=10)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_rows_strategy, _rows_strategy)
+def test_replaying_a_merge_changes_nothing(spark, target_rows, batch_rows):
+    schema = "k bigint, t timestamp, v string"
+    target = latest_per_key(_df(spark, [(k, T(t), v) for k, t, v in target_rows], schema),
+                            ["k"], "t")
+    batch = latest_per_key(_df(spark, [(k, T(t), v) for k, t, v in batch_rows], schema),
+                           ["k"], "t")
+    once = upsert_if_newer(target, batch, ["k"], "t")
+    once_rows = sorted(map(tuple, once.collect()), key=repr)
+    again = upsert_if_newer(_df(spark, once_rows, schema), batch, ["k"], "t")
+    assert sorted(map(tuple, again.collect()), key=repr) == once_rows
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 9) | st.none(),
+                                   st.sampled_from(["x", "y"])), max_size=6),
+                min_size=1, max_size=4))
+def test_history_keeps_one_open_version_and_no_gaps(spark, runs):
+    schema = "k bigint, t timestamp, v string"
+    h = None
+    seen = []
+    for run in runs:
+        seen += [(k, T(t), v) for k, t, v in run]
+        if not seen:
+            continue
+        current = latest_per_key(_df(spark, seen, schema), ["k"], "t")
+        h = snapshot_initial(current, "k", "t") if h is None else \
+            snapshot_advance(h, current, "k", "t")
+        h = _df(spark, [tuple(r) for r in h.collect()], h.schema)
+    if h is None:
+        return
+    assert broken_intervals(h, "k").where("bad").count() == 0
+    keys = {k for k, t, _ in seen if t is not None}
+    assert {r.k for r in h.where("valid_to = timestamp'9999-12-31'").collect()} == keys
