@@ -332,6 +332,30 @@ def trip_payment_reconciliation(trips: DataFrame, payments: DataFrame) -> DataFr
                     state.alias("state"))
 
 
+def driver_vehicle_history(drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Which vehicle version each driver drove, and when.
+
+    Pairs every driver version that names a vehicle with each version of
+    that vehicle whose validity overlaps it; the pair is valid on the
+    overlap ``[max(valid_from), min(valid_to))``.  An equi-join on
+    vehicle_id plus the overlap condition: a vehicle has at most one version
+    per arrival day, so each driver version meets a bounded number of them,
+    and adaptive execution splits a vehicle shared by many drivers.
+    """
+    d = drivers.where(F.col("vehicle_id").isNotNull()).select(
+        "driver_id", "vehicle_id", "full_name", F.col("valid_from").alias("__d_from"),
+        F.col("valid_to").alias("__d_to"))
+    v = vehicles.select(
+        F.col("vehicle_id").alias("__v_id"), "license_plate", "make", "model", "vehicle_type",
+        F.col("valid_from").alias("__v_from"), F.col("valid_to").alias("__v_to"))
+    j = d.join(v, (F.col("vehicle_id") == F.col("__v_id"))
+               & (F.col("__d_from") < F.col("__v_to")) & (F.col("__v_from") < F.col("__d_to")))
+    return j.select("driver_id", "vehicle_id", "full_name", "license_plate", "make", "model",
+                    "vehicle_type",
+                    F.greatest("__d_from", "__v_from").alias("valid_from"),
+                    F.least("__d_to", "__v_to").alias("valid_to"))
+
+
 def feed_quality(feed: str, log: DataFrame) -> DataFrame:
     """Faults in one feed's landed rows (see :func:`run_feed_quality_report`)."""
     key = ENTITIES[feed].key
@@ -659,6 +683,13 @@ def run_trip_payment_reconciliation(spark, source_dir):
                              "quality.trip_payment_reconciliation")
 
 
+def run_driver_vehicle_history(spark, source_dir):
+    """Driver and vehicle histories joined on their overlapping validity."""
+    p = RidePipeline.for_job(spark, source_dir, "ride_driver_vehicle_history")
+    each(p.history, ["drivers", "vehicles"])
+    return driver_vehicle_history(p.history("drivers"), p.history("vehicles"))
+
+
 def run_feed_quality_report(spark, source_dir):
     """Per feed: rows, NULL keys, NULL times, repeated rows, keys whose newest
     time is carried by differing rows, and rows landed two or more days late."""

@@ -141,3 +141,23 @@ def test_trip_version_rank_sort_path_equals_window_path(spark, folder):
     forced = _rows(ride.trip_version_rank(log, hot_rows=2))
     plain = _rows(ride.trip_version_rank(log, hot_rows=10**12))
     assert _bag(forced, cols) == _bag(plain, cols)
+
+
+def test_driver_vehicle_history(spark, folder):
+    drivers = _rows(ride.run_drivers_history(spark, folder))
+    vehicles = _rows(ride.run_vehicles_history(spark, folder))
+    want = []
+    for d in drivers:
+        if d["vehicle_id"] is None:
+            continue
+        for v in vehicles:
+            if v["vehicle_id"] == d["vehicle_id"] and d["valid_from"] < v["valid_to"] \
+                    and v["valid_from"] < d["valid_to"]:
+                want.append(dict(driver_id=d["driver_id"], vehicle_id=d["vehicle_id"],
+                                 full_name=d["full_name"], license_plate=v["license_plate"],
+                                 make=v["make"], model=v["model"],
+                                 vehicle_type=v["vehicle_type"],
+                                 valid_from=max(d["valid_from"], v["valid_from"]),
+                                 valid_to=min(d["valid_to"], v["valid_to"])))
+    got = ride.run_driver_vehicle_history(spark, folder)
+    assert _bag(_rows(got), got.columns) == _bag(want, got.columns)
