@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.json import parse_json
+from strata.functions.text import utf8_text
 from strata.functions.time import parse_iso_local
 from strata.operators.dedup import latest_per_key
 from strata.operators.nested import expand_struct, explode_items, flatten_struct
@@ -314,6 +315,33 @@ def topic_key_estimates(messages: DataFrame) -> DataFrame:
         F.approx_count_distinct(F.col("main_id"), APPROX_RSD).alias("approx_keys"))
 
 
+def restaurant_update_latency(messages: DataFrame) -> DataFrame:
+    """How late restaurant updates reach the broker, per restaurant.
+
+    For each readable update with a restaurant id and a parsed event time:
+    the delay in seconds from the event time to the broker time.  Reports
+    updates, late updates (over one hour), the median and 95th percentile
+    delay (approximate percentiles, a fixed-size sketch per restaurant) and
+    the largest delay -- the figures that size a late-data allowance.
+    """
+    updates = messages.where((F.col("topic") == "restaurant-updates")
+                             & F.col("value").isNotNull())
+    parsed = updates.select(
+        "kafka_ts", parse_json(utf8_text("value"), FOOD_PAYLOADS["restaurant-updates"])
+        .alias("m"))
+    delay = (F.col("kafka_ts").cast("double")
+             - parse_iso_local("m.timestamp").cast("double"))
+    rows = parsed.select(F.col("m.restaurant_id").alias("restaurant_id"),
+                         delay.alias("delay_seconds")) \
+        .where(F.col("restaurant_id").isNotNull() & F.col("delay_seconds").isNotNull())
+    return rows.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count_if(F.col("delay_seconds") > 3600).alias("late_updates"),
+        F.percentile_approx("delay_seconds", 0.5).alias("median_delay_seconds"),
+        F.percentile_approx("delay_seconds", 0.95).alias("p95_delay_seconds"),
+        F.max("delay_seconds").alias("max_delay_seconds"))
+
+
 def daily_active_customers_approx(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("order_timestamp").isNotNull())
     return rows.groupBy(F.to_date("order_timestamp").alias("order_date")).agg(
@@ -543,6 +571,11 @@ def run_topic_quality_report(spark, source_dir):
     return topic_quality_report(p.messages)
 
 
+def run_restaurant_update_latency(spark, source_dir):
+    p = FoodPipeline.from_folder(spark, source_dir, "food_restaurant_update_latency")
+    return restaurant_update_latency(p.messages)
+
+
 def run_daily_active_customers_approx(spark, source_dir):
     p = FoodPipeline.from_folder(spark, source_dir, "food_daily_active_customers")
     return daily_active_customers_approx(p.gold("fact_orders"))

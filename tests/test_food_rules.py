@@ -183,3 +183,25 @@ def test_approximate_counts_within_five_percent(spark, folder):
                    .agg(F.count_distinct("customer_id").alias("exact")))
     for r in daily.join(exact_daily, "order_date").collect():
         assert abs(r["approx_customers"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_restaurant_update_latency(spark, folder, messages):
+    want = {}
+    for m in messages:
+        if m["topic"] != "restaurant-updates" or m["value"] is None:
+            continue
+        p = brute_food.parse(brute_food.text_of(m["value"]), "restaurant-updates")
+        t = brute_food.iso_time(p["timestamp"])
+        if p["restaurant_id"] is None or t is None:
+            continue
+        d = (m["kafka_ts"] - t).total_seconds()
+        want.setdefault(p["restaurant_id"], []).append(d)
+    got = {r["restaurant_id"]: r for r in food.run_restaurant_update_latency(spark, folder)
+           .collect()}
+    assert set(got) == set(want)
+    for rid, ds in want.items():
+        r = got[rid]
+        assert r["updates"] == len(ds)
+        assert r["late_updates"] == sum(d > 3600 for d in ds)
+        assert abs(r["max_delay_seconds"] - max(ds)) < 1e-6
+        assert min(ds) - 1e-6 <= r["median_delay_seconds"] <= max(ds) + 1e-6
