@@ -489,11 +489,12 @@ class DailyRideJob:
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
 
     def __init__(self, spark: SparkSession, store: TableStore, feeds_root: str,
-                 checkpoint_root: str):
+                 checkpoint_root: str, feeds: Sequence[str] | None = None):
         self.spark = use_utc(spark)
         self.store = store
         self.feeds_root = feeds_root
         self.checkpoint_root = checkpoint_root
+        self.feeds = tuple(feeds) if feeds else self.FEEDS
 
     def bronze_location(self, entity: str) -> str:
         return self.store.location(f"bronze.{entity}")
@@ -540,7 +541,7 @@ class DailyRideJob:
         queries = [merge_each_batch(csv_stream(self.spark, f"{self.feeds_root}/{e}",
                                                RIDE_FEEDS[e], 1),
                                     f"{self.checkpoint_root}/{e}", self._merge_batch(e))
-                   for e in self.FEEDS]
+                   for e in self.feeds]
         for q in queries:
             q.awaitTermination()
             if q.exception() is not None:
@@ -552,7 +553,7 @@ class DailyRideJob:
         from strata.streaming.files import read_bronze
 
         counts = []
-        for entity in self.FEEDS:
+        for entity in self.feeds:
             bronze = read_bronze(self.spark, self.bronze_location(entity), RIDE_FEEDS[entity])
             counts.append((f"bronze.{entity}", bronze.count()))
             for name in (f"silver.{SILVER_NAMES[entity]}", f"gold.{HISTORY_NAMES[entity]}"):
