@@ -22,7 +22,7 @@ from strata.operators.dedup import latest_per_key, recency_rank
 from strata.operators.history import (
     as_of, broken_intervals, current_versions, replay_history,
 )
-from strata.operators.merge import after_high_water, upsert_by_key
+from strata.operators.merge import after_high_water, upsert_by_key, upsert_if_newer
 from strata.plans.parallel import each
 from strata.schemas import CDC, RIDE_FEEDS, RIDE_LOG_TABLES
 from strata.session import new_run_dir, use_utc
@@ -387,6 +387,7 @@ class RidePipeline:
         self.source_dir = source_dir
         self.store = store
         self.counts: dict[str, int] = {}
+        self._built: set[str] = set()
 
     @classmethod
     def for_job(cls, spark: SparkSession, source_dir: str, job: str) -> "RidePipeline":
@@ -397,31 +398,43 @@ class RidePipeline:
         return feed_log(self.spark, self.source_dir, entity)
 
     def silver(self, entity: str) -> DataFrame:
-        """One run into an empty silver table (created on the first run,
-        merged afterwards), with its row count."""
+        """One run of a silver job from all of bronze, with its row count.
+
+        The first run creates the table; a later run (a table left by an
+        earlier run in the same store) merges into it: newest row per key,
+        replaced if not older, or for trips the rows above the high-water
+        mark, replaced by key.
+        """
         name = f"silver.{SILVER_NAMES[entity]}"
-        if self.store.exists(name):
+        if name in self._built:
             return self.store.read(name)
         bronze = bronze_of(self.log(entity))
+        target = self.store.read(name) if self.store.exists(name) else None
         if entity == "trips":
-            stored, rows = self.store.overwrite_counted(trips_first_load(bronze), name)
+            nxt = trips_first_load(bronze) if target is None else trips_next_load(target, bronze)
         else:
-            # An empty silver table: the first run creates it.
-            stored, rows = self.store.overwrite_counted(silver_current(entity, bronze), name)
+            current = silver_current(entity, bronze)
+            nxt = current if target is None else upsert_if_newer(
+                target, current, [ENTITIES[entity].key], CDC)
+        stored, rows = self.store.overwrite_counted(nxt, name)
         self.counts[SILVER_NAMES[entity]] = rows
+        self._built.add(name)
         return stored
 
     def trips_daily(self) -> DataFrame:
         """Silver trips after one incremental run per arrival day."""
         name = "silver.trips_v2"
-        if not self.store.exists(name):
+        if name not in self._built:
             self.store.overwrite(trips_after_daily_runs(self.log("trips")), name)
+            self._built.add(name)
         return self.store.read(name)
 
     def history(self, entity: str) -> DataFrame:
+        """History after one snapshot per arrival day, rebuilt from the change log."""
         name = f"gold.{HISTORY_NAMES[entity]}"
-        if not self.store.exists(name):
+        if name not in self._built:
             self.store.overwrite(history_after_daily_runs(entity, self.log(entity)), name)
+            self._built.add(name)
         return self.store.read(name)
 
     def refresh_silver(self) -> DataFrame:

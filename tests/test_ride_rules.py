@@ -161,3 +161,17 @@ def test_driver_vehicle_history(spark, folder):
                                  valid_to=min(d["valid_to"], v["valid_to"])))
     got = ride.run_driver_vehicle_history(spark, folder)
     assert _bag(_rows(got), got.columns) == _bag(want, got.columns)
+
+
+def test_second_silver_run_merges_into_the_first(spark, small, tmp_path):
+    from strata.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    cols = ride.ENTITIES["customers"].columns
+    first = _bag(_rows(ride.RidePipeline(spark, small, store).silver("customers")), cols)
+    second = ride.RidePipeline(spark, small, store)
+    again = _bag(_rows(second.silver("customers")), cols)
+    # NULL keys never match, so the rerun adds its NULL-key row once more.
+    null_rows = [r for r in first if r[0] is None]
+    assert sorted(again, key=repr) == sorted(first + null_rows, key=repr)
+    assert second.counts["customers"] == len(first) + len(null_rows)
