@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.json import parse_json
+from strata.functions.numbers import exact_sum
 from strata.functions.text import utf8_text
 from strata.functions.time import parse_iso_local
 from strata.operators.dedup import latest_per_key
@@ -146,7 +147,7 @@ def daily_orders_by_city(fact: DataFrame) -> DataFrame:
                                  & F.col("order_timestamp").isNotNull())
     return (rows.groupBy(F.to_date("order_timestamp").alias("order_date"), F.col("city"))
             .agg(F.count_distinct("order_id").alias("orders"),
-                 F.sum("total_amount").alias("revenue")))
+                 exact_sum("total_amount").alias("revenue")))
 
 
 def delivery_status_funnel(fact: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.numbers import exact_sum
 from strata.functions.text import digits_only, full_name, online_payment_status
 from strata.functions.time import arrival_day, audit_timestamp, empty_mark, open_end
 from strata.operators.dedup import latest_per_key, recency_rank
@@ -263,7 +264,7 @@ def trip_version_rank(log: DataFrame, hot_rows: int | None = None) -> DataFrame:
 
 def payments_by_online_status(silver: DataFrame) -> DataFrame:
     return silver.groupBy("online_payment_status").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("payments"), exact_sum("amount").alias("amount"))
 
 
 def trips_per_customer(trips: DataFrame) -> DataFrame:
@@ -278,12 +279,12 @@ def trips_per_customer(trips: DataFrame) -> DataFrame:
     return trips.groupBy("customer_id").agg(
         F.count("trip_id").alias("trips"),
         F.count(F.when(done, F.col("trip_id"))).alias("completed"),
-        F.sum(F.when(done, F.col("fare_amount"))).alias("fare"))
+        exact_sum(F.when(done, F.col("fare_amount"))).alias("fare"))
 
 
 def trips_per_day_status(trips: DataFrame) -> DataFrame:
     return trips.groupBy(F.to_date("trip_start_time").alias("trip_date"), "trip_status").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("distance_km").alias("distance"))
+        F.count(F.lit(1)).alias("trips"), exact_sum("distance_km").alias("distance"))
 
 
 def driver_trip_summary(trips: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -313,7 +314,7 @@ def trip_payment_reconciliation(trips: DataFrame, payments: DataFrame) -> DataFr
     """
     paid = (payments.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(F.when(F.col("payment_status") == "Success", F.col("amount")))
+                 exact_sum(F.when(F.col("payment_status") == "Success", F.col("amount")))
                  .alias("paid_amount")))
     t = trips.where(F.col("trip_id").isNotNull()).select(
         "trip_id", "trip_status", "fare_amount", F.lit(True).alias("__has_trip"))

@@ -252,3 +252,14 @@ def test_history_keeps_one_open_version_and_no_gaps(spark, runs):
     assert broken_intervals(h, "k").where("bad").count() == 0
     keys = {k for k, t, _ in seen if t is not None}
     assert {r.k for r in h.where("valid_to = timestamp'9999-12-31'").collect()} == keys
+
+
+def test_exact_sum_does_not_depend_on_partitioning(spark):
+    from strata.functions.numbers import exact_sum
+
+    values = [0.1, 0.2, 0.3, 1e-3, 12.34, 7.77, None] * 30
+    df = _df(spark, [(v,) for v in values], "x double")
+    a = df.repartition(1).agg(exact_sum("x")).first()[0]
+    b = df.repartition(7).agg(exact_sum("x")).first()[0]
+    assert a == b == float(sum(__import__("decimal").Decimal(repr(v)) for v in values if v))
+    assert _df(spark, [(None,)], "x double").agg(exact_sum("x")).first()[0] is None
