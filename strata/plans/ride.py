@@ -491,13 +491,14 @@ def upsert_feed_stream(spark: SparkSession, entity: str, folder: str, store: Tab
 class DailyRideJob:
     """The scheduled ride job over feed folders that receive one file per day.
 
-    Each feed is one file stream taking one file per micro-batch, so every
-    batch is one arrival day.  A batch is landed in bronze (its own folder,
-    overwritten on replay), merged into silver (newest row per key, replace
-    if not older; trips: rows above the high-water mark, newest per trip,
-    replace by key) and snapshotted into history.  Every step gives the same
-    tables when a batch is replayed after a failure (only the processing
-    time of silver rows moves).  The six feeds run as six concurrent queries.
+    A run first lands every new file of every feed in bronze (one file-sink
+    query per feed, each file once).  Then each feed is read as a file
+    stream taking one file per micro-batch, so every batch is one arrival
+    day: it is merged into silver (newest row per key, replace if not older;
+    trips: rows above the high-water mark, newest per trip, replace by key)
+    and snapshotted into history.  Both steps give the same tables when a
+    batch is replayed after a failure (only the processing time of silver
+    rows moves).  The six feeds run as concurrent queries.
     """
 
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
@@ -522,39 +523,34 @@ class DailyRideJob:
         hist_name = f"gold.{HISTORY_NAMES[entity]}"
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                batch.write.mode("overwrite").parquet(
-                    f"{self.bronze_location(entity)}/batch={batch_id:08d}")
-                rows = batch.drop(LANDED_FILE)
-                if entity == "trips":
-                    target = (self.store.read(silver_name) if self.store.exists(silver_name)
-                              else None)
-                    nxt = (trips_first_load(rows) if target is None
-                           else trips_next_load(target, rows))
-                    self.store.overwrite(nxt, silver_name)
-                else:
-                    self.store.create_or_upsert(silver_current(entity, rows), silver_name,
-                                                [spec.key], CDC)
-                silver = self.store.read(silver_name)
-                if self.store.exists(hist_name):
-                    nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
-                else:
-                    nxt = snapshot_initial(silver, spec.key, CDC)
-                self.store.overwrite(nxt, hist_name)
-            finally:
-                batch.unpersist()
+            rows = batch.drop(LANDED_FILE)
+            if entity == "trips":
+                target = self.store.read(silver_name) if self.store.exists(silver_name) else None
+                nxt = trips_first_load(rows) if target is None else trips_next_load(target, rows)
+                self.store.overwrite(nxt, silver_name)
+            else:
+                self.store.create_or_upsert(silver_current(entity, rows), silver_name,
+                                            [spec.key], CDC)
+            silver = self.store.read(silver_name)
+            if self.store.exists(hist_name):
+                nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
+            else:
+                nxt = snapshot_initial(silver, spec.key, CDC)
+            self.store.overwrite(nxt, hist_name)
 
         return merge
 
     def run(self) -> None:
-        """Process every file present, one day per batch, and stop."""
+        """Land all new files, then merge them one arrival day per batch, and stop."""
         from strata.schemas import RIDE_FEEDS
-        from strata.streaming.files import csv_stream, merge_each_batch
+        from strata.streaming.files import csv_stream, ingest_feeds, merge_each_batch
 
+        ingest_feeds(self.spark,
+                     {e: (f"{self.feeds_root}/{e}", RIDE_FEEDS[e]) for e in self.feeds},
+                     self.store.location("bronze"), f"{self.checkpoint_root}/landing")
         queries = [merge_each_batch(csv_stream(self.spark, f"{self.feeds_root}/{e}",
                                                RIDE_FEEDS[e], 1),
-                                    f"{self.checkpoint_root}/{e}", self._merge_batch(e))
+                                    f"{self.checkpoint_root}/merge/{e}", self._merge_batch(e))
                    for e in self.feeds]
         for q in queries:
             q.awaitTermination()

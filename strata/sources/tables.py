@@ -30,6 +30,10 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Current version of the tables this store wrote (one writer per table),
+        # and the DataFrame of each version folder read (versions never change).
+        self._current: dict[str, str] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
@@ -40,18 +44,22 @@ class TableStore:
         return p.getFileSystem(self._conf), p
 
     def _versions(self, name: str, committed: bool = True) -> list[int]:
-        """Version numbers of a table; with ``committed=False`` also folders
-        left by writes that failed before committing."""
+        """Version numbers of a table, ascending; with ``committed=False`` also
+        folders left by writes that failed before committing.  Commit markers
+        are probed from the newest folder down, so a long history costs one
+        listing."""
         fs, base = self._fs(self.location(name))
         if not fs.exists(base):
             return []
-        found = []
-        for st in fs.listStatus(base):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith(_VERSION) and n[1:].isdigit():
-                if not committed or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    found.append(int(n[1:]))
-        return sorted(found)
+        found = sorted(int(st.getPath().getName()[1:]) for st in fs.listStatus(base)
+                       if st.isDirectory() and st.getPath().getName().startswith(_VERSION)
+                       and st.getPath().getName()[1:].isdigit())
+        if not committed:
+            return found
+        for v in reversed(found):
+            if fs.exists(self._Path(f"{self.location(name)}/{_VERSION}{v:06d}/_SUCCESS")):
+                return [v]
+        return []
 
     def _next_path(self, name: str) -> str:
         versions = self._versions(name, committed=False)
@@ -59,6 +67,8 @@ class TableStore:
         return f"{self.location(name)}/{_VERSION}{nxt:06d}"
 
     def _current_path(self, name: str) -> str | None:
+        if name in self._current:
+            return self._current[name]
         versions = self._versions(name)
         if not versions:
             return None
@@ -72,7 +82,9 @@ class TableStore:
         path = self._current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
 
     def row_count(self, name: str) -> int:
         """Row count of the current version (answered from Parquet footers)."""
@@ -87,6 +99,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._current[name] = path
         return self.read(name)
 
     def overwrite_counted(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -124,6 +137,7 @@ class TableStore:
             fs.mkdirs(target.getParent())
             fs.rename(st.getPath(), target)
             fs.create(self._Path(target, "_SUCCESS")).close()
+            self._current[name] = target.toString()
             replaced.append(name)
         return replaced
 
