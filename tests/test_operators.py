@@ -187,16 +187,34 @@ def test_high_water_bound_reaches_the_scan(spark, tmp_path):
     q = after_high_water(spark.read.parquet(path), target, "t")
     q.collect()
     plan = q._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(t)" in plan or "GreaterThan(t" in plan
-
-
-@pytest.mark.parametrize("module", ["strata.plans.food", "strata.plans.ride"])
-def test_no_python_udfs(module):
-    import importlib
-    import inspect
-
-    src = inspect.getsource(importlib.import_module(module))
-    assert "udf(" not in src and "pandas_udf" not in src
+    assert "GreaterThan(t,ScalarSubquery" in plan
+
+
+def _transformations(spark, folder):
+    from strata.plans import food, ride
+    from strata.sources.tables import read_source
+    from strata.sources.topics import landed_text
+
+    messages = read_source(spark, folder, "food_messages")
+    log = ride.feed_log(spark, folder, "customers")
+    trips = ride.feed_log(spark, folder, "trips")
+    return {
+        "orders_silver": food.orders_silver(landed_text(messages, "orders")),
+        "topic_quality": food.topic_quality_report(messages),
+        "customers_silver": ride.silver_current("customers", ride.bronze_of(log)),
+        "customers_history": ride.history_after_daily_runs("customers", log),
+        "daily_upserts": ride.silver_after_daily_upserts("customers", log),
+        "trips_daily": ride.trips_after_daily_runs(trips),
+    }
+
+
+def test_transformations_run_without_python_evaluation(spark, small):
+    for name, df in _transformations(spark, small).items():
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython",
+                                                  "MapInPandas", "PythonUDF")), name
+        assert "FileScan parquet" in plan, name
 
 
 @pytest.mark.parametrize("hot_rows", [3, 10**9])
