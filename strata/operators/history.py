@@ -59,16 +59,25 @@ def snapshot_advance(history: DataFrame, current: DataFrame, key: str,
 
     A current row whose time is strictly after its key's open ``valid_from``
     closes that version at the new time and opens another; a new key opens a
-    version; all other open versions and every closed version are kept.  One
-    full outer join of the open versions with ``current`` (one row per key)
-    decides all three cases.
+    version; all other open versions and every closed version are kept.
+    """
+    is_open = F.col("valid_to") == open_end()
+    return history.where(~is_open).unionByName(
+        advance_open_versions(history.where(is_open), current, key, updated_at))
+
+
+def advance_open_versions(open_versions: DataFrame, current: DataFrame, key: str,
+                          updated_at: str) -> DataFrame:
+    """The open versions after one run: still-open, newly closed and newly
+    opened rows.  Closed versions never change, so a store can keep them
+    append-only and rewrite only this part, whose size follows the number of
+    keys rather than the length of the history.  One full outer join of the
+    open versions with ``current`` (one row per key) decides every case.
     """
     end = open_end()
-    hist_cols = history.columns
-    is_open = F.col("valid_to") == end
-    closed = history.where(~is_open)
-    opened = history.where(is_open).select(F.col(key).alias("__key"),
-                                           F.struct(*hist_cols).alias("__h"))
+    hist_cols = open_versions.columns
+    opened = open_versions.select(F.col(key).alias("__key"),
+                                  F.struct(*hist_cols).alias("__h"))
     src = _historisable(current, key, updated_at)
     src = _with_version_columns(src, key, updated_at, end).select(
         F.col(key).alias("__key"), F.struct(*hist_cols).alias("__s"))
@@ -81,8 +90,7 @@ def snapshot_advance(history: DataFrame, current: DataFrame, key: str,
         F.when(changed, closed_now),
         F.when(has_s & (~has_h | changed), F.col("__s")),
     )
-    advanced = j.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
-    return closed.unionByName(advanced)
+    return j.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
 def replay_history(changes: DataFrame, key: str, updated_at: str, day: str,

@@ -496,9 +496,10 @@ class DailyRideJob:
     stream taking one file per micro-batch, so every batch is one arrival
     day: it is merged into silver (newest row per key, replace if not older;
     trips: rows above the high-water mark, newest per trip, replace by key)
-    and snapshotted into history.  Both steps give the same tables when a
-    batch is replayed after a failure (only the processing time of silver
-    rows moves).  The six feeds run as concurrent queries.
+    and snapshotted into history, whose closed versions are append-only and
+    whose open versions (one per key) are rewritten.  Both steps give the
+    same tables when a batch is replayed after a failure (only the processing
+    time of silver rows moves).  The six feeds run as concurrent queries.
     """
 
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
@@ -514,13 +515,35 @@ class DailyRideJob:
     def bronze_location(self, entity: str) -> str:
         return self.store.location(f"bronze.{entity}")
 
+    def history(self, entity: str) -> DataFrame:
+        """The entity's history: closed versions (append-only) and open ones."""
+        h = HISTORY_NAMES[entity]
+        parts = [self.store.read(n) for n in (f"history_closed.{h}", f"history_open.{h}")
+                 if self.store.exists(n)]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _advance_history(self, entity: str, silver: DataFrame) -> None:
+        """One snapshot: the open versions are rewritten, versions closed by
+        this run are appended to the closed part, in one write."""
+        from strata.operators.history import advance_open_versions, snapshot_initial
+
+        spec = ENTITIES[entity]
+        h = HISTORY_NAMES[entity]
+        open_name, closed_name = f"history_open.{h}", f"history_closed.{h}"
+        if not self.store.exists(open_name):
+            self.store.overwrite(snapshot_initial(silver, spec.key, CDC), open_name)
+            return
+        advanced = advance_open_versions(self.store.read(open_name), silver, spec.key, CDC)
+        state = F.when(F.col("valid_to") == open_end(), F.lit("open")).otherwise(F.lit("closed"))
+        self.store.overwrite_split(advanced.withColumn("__state", state), "__state",
+                                   {"open": open_name, "closed": closed_name},
+                                   append=[closed_name])
+
     def _merge_batch(self, entity: str):
-        from strata.operators.history import snapshot_advance, snapshot_initial
         from strata.streaming.files import LANDED_FILE
 
         spec = ENTITIES[entity]
         silver_name = f"silver.{SILVER_NAMES[entity]}"
-        hist_name = f"gold.{HISTORY_NAMES[entity]}"
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             rows = batch.drop(LANDED_FILE)
@@ -531,12 +554,7 @@ class DailyRideJob:
             else:
                 self.store.create_or_upsert(silver_current(entity, rows), silver_name,
                                             [spec.key], CDC)
-            silver = self.store.read(silver_name)
-            if self.store.exists(hist_name):
-                nxt = snapshot_advance(self.store.read(hist_name), silver, spec.key, CDC)
-            else:
-                nxt = snapshot_initial(silver, spec.key, CDC)
-            self.store.overwrite(nxt, hist_name)
+            self._advance_history(entity, self.store.read(silver_name))
 
         return merge
 
@@ -566,9 +584,11 @@ class DailyRideJob:
         for entity in self.feeds:
             bronze = read_bronze(self.spark, self.bronze_location(entity), RIDE_FEEDS[entity])
             counts.append((f"bronze.{entity}", bronze.count()))
-            for name in (f"silver.{SILVER_NAMES[entity]}", f"gold.{HISTORY_NAMES[entity]}"):
-                counts.append((name, self.store.row_count(name) if self.store.exists(name)
-                               else 0))
+            name = f"silver.{SILVER_NAMES[entity]}"
+            counts.append((name, self.store.row_count(name) if self.store.exists(name) else 0))
+            has_history = self.store.exists(f"history_open.{HISTORY_NAMES[entity]}")
+            counts.append((f"gold.{HISTORY_NAMES[entity]}",
+                           self.history(entity).count() if has_history else 0))
         return with_counts(self.spark, counts, "table_name", "rows")
 
 

@@ -1,7 +1,9 @@
 """Tables stored as Parquet folders under one root, named ``layer.name``.
 
-Each write goes to a new numbered version folder and becomes visible once
-Spark's commit marker is in place, so a job may overwrite a table it reads
+Each overwrite goes to a new numbered version folder and becomes visible once
+Spark's commit marker is in place; an append adds a segment folder beside the
+current version (``v000003_a000001``) without rewriting it, and a read takes
+the version with its committed segments.  Thus so a job may overwrite a table it reads
 (the new state never replaces files the running query still scans), and a
 failed write leaves the previous version current; the next write numbers
 past the failed folder.  One writer per table is
@@ -33,7 +35,7 @@ class TableStore:
         # Current version of the tables this store wrote (one writer per table),
         # and the DataFrame of each version folder read (versions never change).
         self._current: dict[str, str] = {}
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[tuple[str, ...], DataFrame] = {}
 
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
@@ -82,9 +84,22 @@ class TableStore:
         path = self._current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        if path not in self._frames:
-            self._frames[path] = self.spark.read.parquet(path)
-        return self._frames[path]
+        paths = (path, *self._segments(path, committed=True))
+        if paths not in self._frames:
+            self._frames[paths] = self.spark.read.parquet(*paths)
+        return self._frames[paths]
+
+    def _segments(self, version_path: str, committed: bool) -> list[str]:
+        """Append segments of one version folder, in order."""
+        fs, folder = self._fs(version_path)
+        parent, prefix = folder.getParent(), f"{folder.getName()}_a"
+        found = []
+        for st in fs.listStatus(parent):
+            n = st.getPath().getName()
+            if st.isDirectory() and n.startswith(prefix) and n[len(prefix):].isdigit():
+                if not committed or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+                    found.append(st.getPath().toString())
+        return sorted(found)
 
     def row_count(self, name: str) -> int:
         """Row count of the current version (answered from Parquet footers)."""
@@ -111,13 +126,15 @@ class TableStore:
         stored = self.overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
         return stored, int(seen.get["rows"])
 
-    def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str]) -> list[str]:
+    def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str],
+                        append: Sequence[str] = ()) -> list[str]:
         """Write ``df`` once, split by ``column`` into several tables.
 
         ``tables`` maps a value of ``column`` to a table name.  One job writes
         all rows partitioned by ``column``; each value present becomes the new
-        version of its table, and tables whose value has no rows keep their
-        contents.  Returns the tables replaced.
+        version of its table (or, for tables named in ``append``, a new
+        segment of it), and tables whose value has no rows keep their
+        contents.  Returns the tables written.
         """
         from urllib.parse import unquote
 
@@ -133,11 +150,17 @@ class TableStore:
             name = tables.get(value)
             if name is None:
                 continue
-            target = self._Path(self._next_path(name))
+            base = self._current_path(name) if name in append else None
+            if base is not None:
+                n = len(self._segments(base, committed=False)) + 1
+                target = self._Path(f"{base}_a{n:06d}")
+            else:
+                target = self._Path(self._next_path(name))
             fs.mkdirs(target.getParent())
             fs.rename(st.getPath(), target)
             fs.create(self._Path(target, "_SUCCESS")).close()
-            self._current[name] = target.toString()
+            if base is None:
+                self._current[name] = target.toString()
             replaced.append(name)
         return replaced
 
@@ -149,10 +172,13 @@ class TableStore:
         return True
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows: the next version holds the current rows and ``df``."""
-        if not self.exists(name):
+        """Add rows as a new segment of the current version; nothing is rewritten."""
+        base = self._current_path(name)
+        if base is None:
             return self.overwrite(df, name)
-        return self.overwrite(self.read(name).unionByName(df), name)
+        n = len(self._segments(base, committed=False)) + 1
+        df.write.mode("errorifexists").parquet(f"{base}_a{n:06d}")
+        return self.read(name)
 
     def create_or_upsert(self, df: DataFrame, name: str, keys: Sequence[str],
                          cdc: str) -> DataFrame:
