@@ -37,6 +37,11 @@ def _pipelines(spark: SparkSession, source_dir: str, job: str):
 def _key_tables(ride: RidePipeline, food: FoodPipeline, with_not_null_extras: bool):
     each(ride.silver, RIDE_UNIQUE)
     each(food.silver, ["orders", "delivery_status", "restaurant_updates", "customer_actions"])
+    gold = [name for name, _ in FOOD_UNIQUE]
+    if with_not_null_extras:
+        ride.trips_daily()
+        gold += [name for name, _ in FOOD_NOT_NULL]
+    each(food.gold, gold)
     tables = [(e, ENTITIES[e].key, ride.silver(e)) for e in RIDE_UNIQUE]
     tables += [(name, col, food.gold(name)) for name, col in FOOD_UNIQUE]
     if with_not_null_extras:
