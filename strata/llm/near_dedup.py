@@ -25,7 +25,7 @@ PERCENT = 75
 SKETCH = 32
 #: Estimates at least this high are verified: over three standard deviations below 0.75.
 LIKELY = 0.5
-LIST_BLOCK, FAMILY_BLOCK = 256, 128
+LIST_BLOCK, FAMILY_BLOCK = 1024, 128
 
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(0, 2**64, 256, np.uint64)
