@@ -4,28 +4,67 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType, DataType, StringType, StructField, StructType, VariantType,
+)
 
 # Text form of timestamps in published messages: six fraction digits, no zone.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+# Quotes are double, and NaN or Infinity are no numbers.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _untyped_text(kind: DataType) -> DataType:
+    """The type with text fields read as any JSON value, which keeps the value's own type."""
+    if isinstance(kind, StringType):
+        return VariantType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(_untyped_text(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _untyped_text(f.dataType)) for f in kind])
+    return kind
+
+
+def _only_text(value: Column, kind: DataType) -> Column:
+    """Text fields of a parsed value as strings; NULL where the JSON value was no string."""
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _only_text(item, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [_only_text(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _as_list(text: Column, schema: StructType) -> Column:
+    """The objects of a text put in brackets: one if the text is a single JSON object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_untyped_text(schema)), STRICT)
+
+
 def is_json_object(text: str | Column) -> Column:
-    """TRUE when the text is one JSON object; bad, cut-off, bare scalars and
-    arrays are FALSE; NULL stays NULL."""
+    """TRUE when the text is one JSON object and nothing else; bad or cut-off text,
+    bare scalars, arrays and several objects are FALSE; NULL stays NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull()
+    found = _as_list(text, StructType([StructField("any", StringType())]))
+    single = (F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull()
+    return F.when(text.isNotNull(), F.coalesce(single, F.lit(False)))
 
 
 def parse_json(text: str | Column, schema: StructType) -> Column:
     """Permissive parse against a declared schema.
 
     Names match case-sensitively and unknown fields are ignored.  A field that
-    is missing, null or of the wrong JSON type is NULL while its siblings
-    survive; text that is not a JSON object gives a struct of NULLs.
+    is missing, null or of the wrong JSON type (a number for a text, a text for
+    a number) is NULL while its siblings survive; text for which
+    :func:`is_json_object` is not TRUE gives NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, schema)
+    found = _as_list(text, schema)
+    typed = F.transform(found, lambda item: _only_text(item, schema))
+    return F.when(F.size(found) == 1, F.get(typed, F.lit(0)))
 
 
 def encode_json(*cols: str | Column) -> Column:

@@ -14,7 +14,11 @@ def exact_sum(c: str | Column) -> Column:
 
     Floating-point addition depends on order, so a plain sum can change in
     its last digits with the partitioning; the decimal sum is the same for
-    any split of the data.  NULLs are ignored; NULL when all are NULL.
+    any split of the data.  NULLs are ignored; NULL when all are NULL.  Where
+    a value is NaN, infinite or has more than 28 integer digits, or the sum has,
+    the result is the plain floating-point sum.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(EXACT)).cast("double")
+    exact = c.try_cast(EXACT)
+    unfit = F.count_if(c.isNotNull() & exact.isNull()) > 0
+    return F.when(~unfit, F.coalesce(F.try_sum(exact).cast("double"), F.sum(c))).otherwise(F.sum(c))

@@ -24,20 +24,19 @@ def _ordering(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str],
 
 def recency_rank(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str],
                  tie_break: Sequence[str] | None = None, name: str = "version_rank",
-                 skew_safe: bool = False, hot_rows: int | None = None) -> DataFrame:
+                 skew_safe: bool = False) -> DataFrame:
     """Number each key's rows 1, 2, ... from newest to oldest.
 
     Rows are ordered by ``order_by`` descending, then by ``tie_break``
     (default: every other column in table order) descending; NULL sorts last
-    (lowest).  NULL keys form one group.  With ``skew_safe`` a key holding a
-    large share of the rows is ranked through a global sort instead of one
-    task (see :func:`strata.operators.ranking.rank_within_groups`).
+    (lowest).  NULL keys form one group.  With ``skew_safe`` the rows
+    of one key may be spread over several tasks (see :func:`strata.operators.ranking.rank_within_groups`).
     """
     ordering = _ordering(df, keys, order_by, tie_break)
     if skew_safe:
         from strata.operators.ranking import rank_within_groups
 
-        return rank_within_groups(df, keys, ordering, name, hot_rows)
+        return rank_within_groups(df, keys, ordering, name)
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn(name, F.row_number().over(w))
 

@@ -26,10 +26,3 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
 def null_count(df: DataFrame, column: str) -> DataFrame:
     """One row ``null_rows``: how many rows have a NULL ``column`` (0 included)."""
     return df.agg(F.count_if(F.col(column).isNull()).alias("null_rows"))
-
-
-def repeated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row ``repeated_rows``: rows minus distinct rows over ``columns``."""
-    per_row = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    return per_row.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long")
-                       .alias("repeated_rows"))

@@ -1,13 +1,9 @@
 """Ranking rows within groups when one group may hold a large share of all rows.
 
-A window ``row_number() over (partition by key order by ...)`` sends every
-row of a key to one task.  :func:`rank_within_groups` finds the hot keys
-first (a partial-aggregated count per key; at most ``total / threshold``
-keys qualify, so the list is small and safe to broadcast).  Rows of other
-keys are ranked by the plain window.  Rows of hot keys are ranked by a global
-sort instead: range partitioning splits a hot key across tasks, each task
-numbers its rows in order (an Arrow batch pass, checkpointed once), and a
-small table of per-task counts of the hot keys supplies the offsets.
+A window ``row_number() over (partition by key order by ...)`` sends every row of a key to
+one task.  Here all rows are range-partitioned by key and order instead, which splits a large
+group over several tasks; each part numbers its own rows, and the counts of the parts before
+it are added.
 """
 
 from __future__ import annotations
@@ -16,95 +12,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from strata.session import shared_dir
+from strata.session import new_run_dir
 
 _GROUP = "__group"
 _PART = "__part"
 
 
-def _local_rank_fn(name: str):
-    """Number rows within runs of equal ``__group`` in one task's sorted rows."""
-
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        last_group, last_rank = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[_GROUP]
-            starts = g.ne(g.shift())
-            if last_group is not None and g.iloc[0] == last_group:
-                starts.iloc[0] = False
-            run_id = starts.cumsum()
-            rank = pdf.groupby(run_id).cumcount() + 1
-            if last_group is not None and g.iloc[0] == last_group:
-                rank = rank + (run_id == run_id.iloc[0]) * last_rank
-            pdf[name] = rank.astype("int32")
-            pdf[_PART] = pd.Series([part] * len(pdf), dtype="int32", index=pdf.index)
-            last_group, last_rank = g.iloc[-1], int(pdf[name].iloc[-1])
-            yield pdf
-
-    return run
-
-
-def rank_by_global_sort(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column],
-                        name: str) -> DataFrame:
-    """``row_number`` within ``keys`` by ``ordering``, through one global sort.
-
-    Meant for the rows of a few very large groups: no task holds more than
-    its share of the sort's range partitions.
-    """
-    grouped = df.withColumn(_GROUP, F.to_json(F.struct(*[F.col(k) for k in keys])))
-    ordered = grouped.orderBy(F.col(_GROUP), *ordering)
-    schema = StructType([*grouped.schema.fields, StructField(name, IntegerType(), False),
-                         StructField(_PART, IntegerType(), False)])
-    # The task number becomes data: a checkpoint in the shared folder fixes
-    # it, so the offsets and the rows agree however later reads are split.
-    shared_dir(df.sparkSession)
-    local = ordered.mapInPandas(_local_rank_fn(name), schema).checkpoint(eager=True)
-    # Rows per (task, group); only the groups of hot keys reach this function,
-    # so the table has at most (tasks x hot keys) rows.
-    per_task = local.groupBy(_PART, _GROUP).agg(F.max(name).alias("__n"))
-    before = Window.partitionBy(_GROUP).orderBy(_PART) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(_PART, _GROUP,
-                              F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    ranked = local.join(F.broadcast(offsets), [_PART, _GROUP])
-    return ranked.withColumn(name, (F.col(name) + F.col("__off")).cast("int")) \
-        .drop(_PART, _GROUP, "__off")
-
-
 def rank_within_groups(df: DataFrame, keys: Sequence[str], ordering: Sequence[Column],
-                       name: str, hot_rows: int | None = None) -> DataFrame:
-    """``row_number() over (partition by keys order by ordering)``, skew-safe.
+                       name: str) -> DataFrame:
+    """``row_number() over (partition by keys order by ordering)`` for groups of any size.
 
-    Keys with more than ``hot_rows`` rows (default: the rows a task would
-    hold if the data were spread evenly over half the shuffle partitions)
-    are ranked through a global sort; all other keys by the plain window.
-    NULL keys form one group, in both paths.
+    NULL keys form one group.  The partitioned rows are written once to the shared folder,
+    which fixes each row's part however later reads are split.
     """
     spark = df.sparkSession
-    if hot_rows is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        hot_rows = max(1, df.count() // max(1, parts // 2))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = counts.where(F.col("__rows") > hot_rows).select(
-        *[F.col(k).alias(f"__hot_{k}") for k in keys])
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    if hot.isEmpty():
-        return df.withColumn(name, F.row_number().over(w))
-    match = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__hot_{k}"))
-        match = c if match is None else match & c
-    # At most (total rows / hot_rows) keys are hot: a bounded broadcast.
-    hot_b = F.broadcast(hot)
-    hot_rows_df = df.join(hot_b, match, "left_semi")
-    cold_rows_df = df.join(hot_b, match, "left_anti")
-    cold = cold_rows_df.withColumn(name, F.row_number().over(w))
-    return cold.unionByName(rank_by_global_sort(hot_rows_df, keys, ordering, name))
+    group = F.to_json(F.struct(*[F.col(k) for k in keys])).alias(_GROUP)
+    path = new_run_dir(spark, "ranking")
+    (df.select("*", group).repartitionByRange(F.col(_GROUP), *ordering)
+     .withColumn(_PART, F.spark_partition_id()).write.parquet(path))
+    rows = spark.read.parquet(path)
+    # Parts are ranges, so neighbours share at most one group: groups that span parts
+    # give at most two rows per part, few enough to broadcast.
+    before = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(_GROUP, _PART).agg(F.count(F.lit(1)).alias("__n"))
+               .select(_GROUP, _PART, F.sum("__n").over(before).alias("__before"))
+               .where(F.col("__before").isNotNull()))
+    inside = Window.partitionBy(_PART, _GROUP).orderBy(*ordering)
+    return (rows.withColumn(name, F.row_number().over(inside))
+            .join(F.broadcast(offsets), [_GROUP, _PART], "left")
+            .withColumn(name, (F.col(name) + F.coalesce("__before", F.lit(0))).cast("int"))
+            .select(*df.columns, name))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.json import parse_json
 from strata.functions.numbers import exact_sum
@@ -271,17 +272,14 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 
 def _topic_fields(messages: DataFrame) -> DataFrame:
-    """Main id and time text of every readable message, parsed per topic with
-    only the two fields it needs."""
-    text = F.col("value").cast("string")
-    main_id = None
-    ts = None
-    for topic, id_field in FOOD_MAIN_IDS.items():
-        parsed = F.from_json(text, f"`{id_field}` string, `timestamp` string")
-        is_t = F.col("topic") == topic
-        main_id = (F.when(is_t, parsed[id_field]) if main_id is None
-                   else main_id.when(is_t, parsed[id_field]))
-        ts = F.when(is_t, parsed["timestamp"]) if ts is None else ts.when(is_t, parsed["timestamp"])
+    """Main id and time text of every readable message, from one parse of the fields
+    that any topic needs."""
+    names = [*dict.fromkeys(FOOD_MAIN_IDS.values()), "timestamp"]
+    parsed = parse_json(utf8_text("value"), StructType([StructField(n, StringType()) for n in names]))
+    messages = messages.withColumn("__m", parsed)
+    main_id = F.coalesce(*(F.when(F.col("topic") == topic, F.col("__m")[name])
+                           for topic, name in FOOD_MAIN_IDS.items()))
+    ts = F.when(F.col("topic").isin(*FOOD_MAIN_IDS), F.col("__m")["timestamp"])
     return messages.select("topic", "value", unreadable_reason("value").alias("reason"),
                            main_id.alias("main_id"), ts.alias("time_text"))
 
@@ -453,8 +451,8 @@ def run_topic_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     p.land()
     parts = [p.store.read(f"bronze.{t}").select(F.lit(t).alias("raw_table"), "value")
              for t in FOOD_RAW_TABLES.values() if p.store.exists(f"bronze.{t}")]
-    out = parts[0]
-    for part in parts[1:]:
+    out = spark.createDataFrame([], "raw_table string, value string")
+    for part in parts:
         out = out.unionByName(part)
     return out
 

@@ -141,7 +141,8 @@ def trips_next_load(target: DataFrame, bronze: DataFrame) -> DataFrame:
 def day_marks(log: DataFrame) -> DataFrame:
     """``arrival_day, mark``: the high-water mark each day's run starts from --
     the newest non-null time among rows of earlier days, 1900-01-01 if none --
-    and ``first`` for the first day.
+    and ``first`` for the first day.  Files without a date in their name form
+    one run before all days.
 
     The input to the window is one row per arrival day, bounded by the
     calendar span of the feed rather than by its volume.
@@ -157,7 +158,9 @@ def day_marks(log: DataFrame) -> DataFrame:
 
 def _with_marks(log: DataFrame) -> DataFrame:
     # One row per arrival day: bounded by the calendar, safe to broadcast.
-    return with_arrival_day(log).join(F.broadcast(day_marks(log)), DAY)
+    marks = day_marks(log).withColumnRenamed(DAY, "__mark_day")
+    return (with_arrival_day(log)
+            .join(F.broadcast(marks), F.col(DAY).eqNullSafe(F.col("__mark_day"))).drop("__mark_day"))
 
 
 def trips_loaded(log: DataFrame) -> DataFrame:
@@ -249,16 +252,15 @@ def history_after_daily_runs(entity: str, log: DataFrame) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------------
 
-def trip_version_rank(log: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def trip_version_rank(log: DataFrame) -> DataFrame:
     """Every trip row numbered from its trip's newest version (1) to oldest.
 
     A full ranking keeps every row, so a trip_id group holding a large share
-    of the log (NULL ids, a replayed key) is ranked through a global sort
-    rather than one task.
+    of the log (NULL ids, a replayed key) is spread over several tasks.
     """
     ranked = recency_rank(log, ["trip_id"], CDC,
                           tie_break=[c for c in log.columns if c not in ("trip_id", CDC)],
-                          skew_safe=True, hot_rows=hot_rows)
+                          skew_safe=True)
     return ranked.select("trip_id", CDC, "trip_status", "source_file", "version_rank")
 
 
@@ -491,15 +493,11 @@ def upsert_feed_stream(spark: SparkSession, entity: str, folder: str, store: Tab
 class DailyRideJob:
     """The scheduled ride job over feed folders that receive one file per day.
 
-    A run first lands every new file of every feed in bronze (one file-sink
-    query per feed, each file once).  Then each feed is read as a file
-    stream taking one file per micro-batch, so every batch is one arrival
-    day: it is merged into silver (newest row per key, replace if not older;
-    trips: rows above the high-water mark, newest per trip, replace by key)
-    and snapshotted into history, whose closed versions are append-only and
-    whose open versions (one per key) are rewritten.  Both steps give the
-    same tables when a batch is replayed after a failure (only the processing
-    time of silver rows moves).  The six feeds run as concurrent queries.
+    A run lands every new file of every feed in bronze, each file once, and then
+    derives silver and history from all landed rows in one pass per feed.  The result
+    is what one run per arrival day would have left, however many days were pending.
+    Bronze is the only state, so a run that stops midway loses no version, and running
+    it again changes nothing.
     """
 
     FEEDS = ("customers", "drivers", "vehicles", "locations", "trips", "payments")
@@ -516,64 +514,29 @@ class DailyRideJob:
         return self.store.location(f"bronze.{entity}")
 
     def history(self, entity: str) -> DataFrame:
-        """The entity's history: closed versions (append-only) and open ones."""
-        h = HISTORY_NAMES[entity]
-        parts = [self.store.read(n) for n in (f"history_closed.{h}", f"history_open.{h}")
-                 if self.store.exists(n)]
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def _advance_history(self, entity: str, silver: DataFrame) -> None:
-        """One snapshot: the open versions are rewritten, versions closed by
-        this run are appended to the closed part, in one write."""
-        from strata.operators.history import advance_open_versions, snapshot_initial
-
-        spec = ENTITIES[entity]
-        h = HISTORY_NAMES[entity]
-        open_name, closed_name = f"history_open.{h}", f"history_closed.{h}"
-        if not self.store.exists(open_name):
-            self.store.overwrite(snapshot_initial(silver, spec.key, CDC), open_name)
-            return
-        advanced = advance_open_versions(self.store.read(open_name), silver, spec.key, CDC)
-        state = F.when(F.col("valid_to") == open_end(), F.lit("open")).otherwise(F.lit("closed"))
-        self.store.overwrite_split(advanced.withColumn("__state", state), "__state",
-                                   {"open": open_name, "closed": closed_name},
-                                   append=[closed_name])
-
-    def _merge_batch(self, entity: str):
-        from strata.streaming.files import LANDED_FILE
-
-        spec = ENTITIES[entity]
-        silver_name = f"silver.{SILVER_NAMES[entity]}"
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.drop(LANDED_FILE)
-            if entity == "trips":
-                target = self.store.read(silver_name) if self.store.exists(silver_name) else None
-                nxt = trips_first_load(rows) if target is None else trips_next_load(target, rows)
-                self.store.overwrite(nxt, silver_name)
-            else:
-                self.store.create_or_upsert(silver_current(entity, rows), silver_name,
-                                            [spec.key], CDC)
-            self._advance_history(entity, self.store.read(silver_name))
-
-        return merge
+        """The entity's history: every version with its validity interval."""
+        return self.store.read(f"gold.{HISTORY_NAMES[entity]}")
+
+    def _rebuild(self, entity: str) -> None:
+        from strata.schemas import RIDE_FEEDS
+        from strata.streaming.files import LANDED_FILE, read_bronze
+
+        log = read_bronze(self.spark, self.bronze_location(entity),
+                          RIDE_FEEDS[entity]).withColumnRenamed(LANDED_FILE, "source_file")
+        silver = (trips_after_daily_runs(log) if entity == "trips"
+                  else silver_after_daily_upserts(entity, log))
+        self.store.overwrite(silver, f"silver.{SILVER_NAMES[entity]}")
+        self.store.overwrite(history_after_daily_runs(entity, log), f"gold.{HISTORY_NAMES[entity]}")
 
     def run(self) -> None:
-        """Land all new files, then merge them one arrival day per batch, and stop."""
+        """Land all new files, then bring silver and history up to them."""
         from strata.schemas import RIDE_FEEDS
-        from strata.streaming.files import csv_stream, ingest_feeds, merge_each_batch
+        from strata.streaming.files import ingest_feeds
 
         ingest_feeds(self.spark,
                      {e: (f"{self.feeds_root}/{e}", RIDE_FEEDS[e]) for e in self.feeds},
                      self.store.location("bronze"), f"{self.checkpoint_root}/landing")
-        queries = [merge_each_batch(csv_stream(self.spark, f"{self.feeds_root}/{e}",
-                                               RIDE_FEEDS[e], 1),
-                                    f"{self.checkpoint_root}/merge/{e}", self._merge_batch(e))
-                   for e in self.feeds]
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise RuntimeError(str(q.exception()))
+        each(self._rebuild, self.feeds)
 
     def report(self) -> DataFrame:
         """Rows per bronze, silver and history table after the last run."""
@@ -585,10 +548,8 @@ class DailyRideJob:
             bronze = read_bronze(self.spark, self.bronze_location(entity), RIDE_FEEDS[entity])
             counts.append((f"bronze.{entity}", bronze.count()))
             name = f"silver.{SILVER_NAMES[entity]}"
-            counts.append((name, self.store.row_count(name) if self.store.exists(name) else 0))
-            has_history = self.store.exists(f"history_open.{HISTORY_NAMES[entity]}")
-            counts.append((f"gold.{HISTORY_NAMES[entity]}",
-                           self.history(entity).count() if has_history else 0))
+            counts.append((name, self.store.row_count(name)))
+            counts.append((f"gold.{HISTORY_NAMES[entity]}", self.history(entity).count()))
         return with_counts(self.spark, counts, "table_name", "rows")
 
 

@@ -47,15 +47,6 @@ RIDE_LOG_TABLES = {
     "payments": "ride_payment_log",
 }
 
-RIDE_KEYS = {
-    "customers": "customer_id",
-    "drivers": "driver_id",
-    "vehicles": "vehicle_id",
-    "locations": "location_id",
-    "trips": "trip_id",
-    "payments": "payment_id",
-}
-
 CDC = "last_updated_timestamp"
 
 ORDER_ITEM = _struct(("item_id", S), ("name", S), ("quantity", I), ("price", D), ("total", D))

@@ -35,7 +35,7 @@ class TableStore:
         # Current version of the tables this store wrote (one writer per table),
         # and the DataFrame of each version folder read (versions never change).
         self._current: dict[str, str] = {}
-        self._frames: dict[tuple[str, ...], DataFrame] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
@@ -84,22 +84,9 @@ class TableStore:
         path = self._current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        paths = (path, *self._segments(path, committed=True))
-        if paths not in self._frames:
-            self._frames[paths] = self.spark.read.parquet(*paths)
-        return self._frames[paths]
-
-    def _segments(self, version_path: str, committed: bool) -> list[str]:
-        """Append segments of one version folder, in order."""
-        fs, folder = self._fs(version_path)
-        parent, prefix = folder.getParent(), f"{folder.getName()}_a"
-        found = []
-        for st in fs.listStatus(parent):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith(prefix) and n[len(prefix):].isdigit():
-                if not committed or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    found.append(st.getPath().toString())
-        return sorted(found)
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
 
     def row_count(self, name: str) -> int:
         """Row count of the current version (answered from Parquet footers)."""
@@ -126,43 +113,20 @@ class TableStore:
         stored = self.overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
         return stored, int(seen.get["rows"])
 
-    def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str],
-                        append: Sequence[str] = ()) -> list[str]:
-        """Write ``df`` once, split by ``column`` into several tables.
+    def overwrite_split(self, df: DataFrame, column: str, tables: dict[str, str]) -> list[str]:
+        """Read ``df`` once and split it by ``column`` into several tables.
 
-        ``tables`` maps a value of ``column`` to a table name.  One job writes
-        all rows partitioned by ``column``; each value present becomes the new
-        version of its table (or, for tables named in ``append``, a new
-        segment of it), and tables whose value has no rows keep their
-        contents.  Returns the tables written.
+        ``tables`` maps a value of ``column`` to a table name.  Tables whose value has
+        no rows keep their contents.  Returns the tables written.
         """
-        from urllib.parse import unquote
-
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.partitionBy(column).parquet(staging)
-        fs, base = self._fs(staging)
-        replaced = []
-        for st in fs.listStatus(base):
-            part = st.getPath().getName()
-            if not st.isDirectory() or not part.startswith(f"{column}="):
-                continue
-            value = unquote(part.split("=", 1)[1])
-            name = tables.get(value)
-            if name is None:
-                continue
-            base = self._current_path(name) if name in append else None
-            if base is not None:
-                n = len(self._segments(base, committed=False)) + 1
-                target = self._Path(f"{base}_a{n:06d}")
-            else:
-                target = self._Path(self._next_path(name))
-            fs.mkdirs(target.getParent())
-            fs.rename(st.getPath(), target)
-            fs.create(self._Path(target, "_SUCCESS")).close()
-            if base is None:
-                self._current[name] = target.toString()
-            replaced.append(name)
-        return replaced
+        df.where(F.col(column).isin(*tables)).write.partitionBy(column).parquet(staging)
+        rows = self.spark.read.schema(df.schema).parquet(staging)
+        present = {r[0] for r in rows.select(column).distinct().collect()}
+        replaced = [value for value in tables if value in present]
+        for value in replaced:
+            self.overwrite(rows.where(F.col(column) == value).drop(column), tables[value])
+        return [tables[value] for value in replaced]
 
     def overwrite_if_nonempty(self, df: DataFrame, name: str) -> bool:
         """Replace the table only when ``df`` has rows; otherwise keep the old contents."""
@@ -171,15 +135,6 @@ class TableStore:
         self.overwrite(df, name)
         return True
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows as a new segment of the current version; nothing is rewritten."""
-        base = self._current_path(name)
-        if base is None:
-            return self.overwrite(df, name)
-        n = len(self._segments(base, committed=False)) + 1
-        df.write.mode("errorifexists").parquet(f"{base}_a{n:06d}")
-        return self.read(name)
-
     def create_or_upsert(self, df: DataFrame, name: str, keys: Sequence[str],
                          cdc: str) -> DataFrame:
         """Create the table on the first run; afterwards merge with

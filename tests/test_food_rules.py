@@ -205,3 +205,26 @@ def test_restaurant_update_latency(spark, folder, messages):
         assert r["late_updates"] == sum(d > 3600 for d in ds)
         assert abs(r["max_delay_seconds"] - max(ds)) < 1e-6
         assert min(ds) - 1e-6 <= r["median_delay_seconds"] <= max(ds) + 1e-6
+
+
+def test_messages_are_read_strictly(spark):
+    """Made-up messages: wrong types give NULL fields, anything but one object is unreadable."""
+    from strata.sources.topics import unreadable_reason
+
+    fields = {'{"order_id":"a","city":"b","total_amount":2.5}': ("a", "b", 2.5),
+              '{"order_id":5,"city":true,"total_amount":"NaN"}': (None, None, None),
+              '{"order_id":{"x":1},"city":"b","total_amount":"7"}': (None, "b", None)}
+    bad = ['{"order_id":"a"} more', '{"order_id":"a"},{"order_id":"b"}', "{'order_id':'a'}",
+           '{"order_id":NaN}', '[{"order_id":"a"}]', "5", "null", "", '{"order_id":"a"']
+    raw = spark.createDataFrame([(t,) for t in [*fields, *bad]], "value string")
+    rows = food.orders_silver(raw).select("order_id", "city", "total_amount").collect()
+    assert [tuple(r) for r in rows] == [*fields.values(), *[(None, None, None)] * len(bad)]
+    reasons = raw.select(unreadable_reason(raw.value.cast("binary"))).collect()
+    assert [r[0] for r in reasons] == [None] * len(fields) + ["not_json"] * len(bad)
+
+
+def test_landing_without_messages(spark, tmp_path):
+    spark.createDataFrame([], "topic string, kafka_partition int, kafka_offset bigint, "
+                              "kafka_ts timestamp, key binary, value binary") \
+        .write.parquet(f"{tmp_path}/food_messages.parquet")
+    assert food.run_topic_landing(spark, str(tmp_path)).count() == 0

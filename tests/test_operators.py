@@ -217,15 +217,14 @@ def test_transformations_run_without_python_evaluation(spark, small):
         assert "FileScan parquet" in plan, name
 
 
-@pytest.mark.parametrize("hot_rows", [3, 10**9])
-def test_skew_safe_rank_equals_the_window(spark, hot_rows):
+def test_skew_safe_rank_equals_the_window(spark):
     from strata.operators.dedup import recency_rank
 
     rows = [(None if i % 5 == 0 else i % 3, T(i % 7), f"v{i % 4}") for i in range(200)]
     rows += [(None, T(1), "v1")] * 3  # identical rows take consecutive numbers
     df = _df(spark, rows, "k bigint, t timestamp, v string").repartition(7)
     plain = recency_rank(df, ["k"], "t")
-    safe = recency_rank(df, ["k"], "t", skew_safe=True, hot_rows=hot_rows)
+    safe = recency_rank(df, ["k"], "t", skew_safe=True)
     assert sorted(map(tuple, safe.collect()), key=repr) == \
         sorted(map(tuple, plain.collect()), key=repr)
 
@@ -281,3 +280,37 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
     b = df.repartition(7).agg(exact_sum("x")).first()[0]
     assert a == b == float(sum(__import__("decimal").Decimal(repr(v)) for v in values if v))
     assert _df(spark, [(None,)], "x double").agg(exact_sum("x")).first()[0] is None
+
+
+def test_skew_safe_rank_keeps_every_value(spark):
+    """Ids above 2**53 beside NULLs, NaN and the last timestamps come back unchanged."""
+    from strata.operators.dedup import recency_rank
+
+    rows = [(1, dt.datetime(9999, 12, 31), 2**53 + 1, float("nan")), (1, None, None, None)]
+    rows += [(1, T(i), None, float(i)) for i in range(60)] + [(None, None, 2**53 + 1, None)]
+    df = _df(spark, rows, "k bigint, t timestamp, id bigint, x double")
+    ranked = recency_rank(df, ["k"], "t", skew_safe=True)
+    text = ["k", "cast(t as string) t", "id", "x", "version_rank"]
+    assert sorted(map(str, ranked.selectExpr(*text).collect())) == \
+        sorted(map(str, recency_rank(df, ["k"], "t").selectExpr(*text).collect()))
+    assert "Python" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exact_sum_of_unusual_amounts(spark):
+    from strata.functions.numbers import exact_sum
+
+    def total(*values):
+        return _df(spark, [(v,) for v in values], "x double").select(exact_sum("x")).first()[0]
+
+    assert total(0.1, 0.2, None) == 0.3 and total(None) is None
+    assert total(1e29, 1.0) == 1e29 and total(float("nan"), 1.0) != total(float("nan"), 1.0)
+
+
+def test_order_totals_of_unusual_prices(spark):
+    from strata.operators.orders import order_totals
+
+    schema = "items array<struct<item_id string, quantity int, price double>>, delivery_fee double"
+    df = _df(spark, [([("a", 1, 0.0049999999)], 0.0), ([("a", 1, 1e19)], 0.0),
+                     ([("a", 2, float("nan"))], 0.0), ([("a", 3, 0.335)], 1.0)], schema)
+    got = [r.computed_subtotal for r in order_totals(df).collect()]
+    assert got == [0.0, None, None, 1.01]

@@ -135,12 +135,24 @@ def test_trip_payment_reconciliation(spark, folder):
     assert _bag(got, cols) == _bag(want, cols)
 
 
-def test_trip_version_rank_sort_path_equals_window_path(spark, folder):
+def test_trip_version_rank_equals_the_window(spark, folder):
+    from strata.operators.dedup import recency_rank
+
     log = ride.feed_log(spark, folder, "trips")
     cols = ["trip_id", CDC, "trip_status", "source_file", "version_rank"]
-    forced = _rows(ride.trip_version_rank(log, hot_rows=2))
-    plain = _rows(ride.trip_version_rank(log, hot_rows=10**12))
-    assert _bag(forced, cols) == _bag(plain, cols)
+    plain = recency_rank(log, ["trip_id"], CDC,
+                         tie_break=[c for c in log.columns if c not in ("trip_id", CDC)])
+    assert _bag(_rows(ride.trip_version_rank(log)), cols) == _bag(_rows(plain), cols)
+
+
+def test_trip_rows_of_undated_files_are_loaded_or_listed(spark, folder):
+    from pyspark.sql import functions as F
+
+    log = ride.feed_log(spark, folder, "trips")
+    some = F.col("trip_id") % 10 == 0
+    log = log.withColumn("source_file", F.when(some, "trips/late.csv").otherwise(F.col("source_file")))
+    assert ride.trips_loaded(log).count() + ride.trips_skipped(log).count() == log.count()
+
 
 
 def test_driver_vehicle_history(spark, folder):

@@ -46,16 +46,3 @@ def test_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert [r.a for r in store.read("silver.t").collect()] == [1]
     store.overwrite(spark.createDataFrame([(2,)], "a int"), "silver.t")
     assert [r.a for r in store.read("silver.t").collect()] == [2]
-
-
-def test_append_adds_segments_without_rewriting(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    store.append(spark.createDataFrame([(1,)], "a int"), "gold.closed")
-    first = store._current_path("gold.closed")
-    store.append(spark.createDataFrame([(2,)], "a int"), "gold.closed")
-    names = {"open": "gold.open", "closed": "gold.closed"}
-    rows = spark.createDataFrame([("open", 10), ("closed", 3)], "s string, a int")
-    store.overwrite_split(rows, "s", names, append=["gold.closed"])
-    assert store._current_path("gold.closed") == first
-    assert sorted(r.a for r in store.read("gold.closed").collect()) == [1, 2, 3]
-    assert [r.a for r in store.read("gold.open").collect()] == [10]
