@@ -53,7 +53,7 @@ def is_json_object(text: str | Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(single, F.lit(False)))
 
 
-def parse_json(text: str | Column, schema: StructType) -> Column:
+def parse_json(text: str | Column, schema: StructType | str) -> Column:
     """Permissive parse against a declared schema.
 
     Names match case-sensitively and unknown fields are ignored.  A field that
@@ -62,6 +62,7 @@ def parse_json(text: str | Column, schema: StructType) -> Column:
     :func:`is_json_object` is not TRUE gives NULL.
     """
     text = F.col(text) if isinstance(text, str) else text
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     found = _as_list(text, schema)
     typed = F.transform(found, lambda item: _only_text(item, schema))
     return F.when(F.size(found) == 1, F.get(typed, F.lit(0)))
