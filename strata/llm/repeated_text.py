@@ -233,8 +233,9 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         F.collect_set("name").alias("names"),
         F.collect_set(F.when(F.col("total") > FREQUENT, F.col("name"))).alias("frequent")), "shared_names")
     texts = docs.join(lists, "doc_id", "left")
-    pieces = map_texts(texts.where("names is not null").select("doc_id", "text", "names", "frequent"),
-                       _piece_batch, "name long, piece binary, doc_id long, at long")
+    # Both uses read the same columns of the same join, so Spark moves the texts once.
+    pieces = map_texts(texts.select("doc_id", "text", "names", "frequent"), _piece_batch,
+                       "name long, piece binary, doc_id long, at long")
     total = lists.agg(F.sum(F.size("names"))).first()[0] or 0
     groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_PIECES)
     firsts = (pieces.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)).alias("part"))
