@@ -16,7 +16,7 @@ class WordCache(dict):
     ``encode`` takes a list of words, each without the space before it, and returns
     the encoding of a space and the word.  The cache starts anew when it is full."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
