@@ -156,10 +156,10 @@ def _differ(raw: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return wrong
 
 
-def earliest(pieces: list[bytes], doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+def earliest(pieces: list[bytes]) -> np.ndarray:
     """Sort all suffixes of ``pieces`` with REPEAT bytes; mark the earliest of each run of equals.
 
-    Returns one boolean per suffix, in the pieces' order."""
+    ``pieces`` come in corpus order and share no suffix.  Returns one boolean per suffix."""
     length = np.fromiter(map(len, pieces), np.int64, len(pieces))
     count = length - REPEAT + 1
     begin = np.cumsum(length) - length
@@ -167,8 +167,7 @@ def earliest(pieces: list[bytes], doc: np.ndarray, at: np.ndarray) -> np.ndarray
     place = np.repeat(begin, count) + offset
     raw = np.frombuffer(b"".join(pieces), np.uint8)
     key = _string_hashes(_prefix_hashes(raw), REPEAT, place)
-    document, position = np.repeat(doc, count), np.repeat(at, count) + offset
-    order = np.lexsort((position, document, key))
+    order = np.argsort(key, kind="stable")  # a merge sort: equals stay in corpus order
     new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
     leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     first = np.zeros(len(place), bool)
@@ -178,16 +177,17 @@ def earliest(pieces: list[bytes], doc: np.ndarray, at: np.ndarray) -> np.ndarray
         same = np.flatnonzero(key == key[i])
         text = raw[place[i] : place[i] + REPEAT]
         equal = [j for j in same.tolist() if np.array_equal(raw[place[j] : place[j] + REPEAT], text)]
-        first[i] = i == min(equal, key=lambda j: (document[j], position[j]))
+        first[i] = i == min(equal)
     return first
 
 
 def _sort_group(table: pa.Table) -> pa.Table:
     """First occurrences within the pieces of one group, as ranges of positions per document."""
+    table = table.sort_by([("doc_id", "ascending"), ("at", "ascending")])
     pieces = table.column("piece").to_pylist()
     doc, at = table.column("doc_id").to_numpy(), table.column("at").to_numpy()
     count = np.fromiter(map(len, pieces), np.int64, len(pieces)) - REPEAT + 1
-    first = earliest(pieces, doc, at)
+    first = earliest(pieces)
     owner = np.repeat(np.arange(len(pieces)), count)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     edge = np.concatenate([[True], owner[1:] != owner[:-1]])

@@ -103,7 +103,7 @@ def test_equal_hashes_of_different_strings_are_told_apart(monkeypatch):
     pieces = [bytes([65 + i]) * 100 for i in range(3)] + [b"A" * 100]
     monkeypatch.setattr(repeated_text, "_string_hashes",
                         lambda prefix, length, at=None: np.zeros(len(at), np.uint64))
-    first = repeated_text.earliest(pieces, np.arange(4), np.zeros(4, np.int64))
+    first = repeated_text.earliest(pieces)
     assert first.tolist() == [True, True, True, False]
 
 
