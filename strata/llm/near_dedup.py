@@ -138,8 +138,10 @@ def group_documents(docs: DataFrame) -> DataFrame:
     copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = stored(sketches.join(copies, "digest").select("doc_id", "id"), "copies")
     distinct = sketches.join(first.where("doc_id = id"), "doc_id")
-    listed = distinct.select("id", "n_shingles", "sketch", F.explode("neighbours").alias("value"))
-    likely = (in_block_pairs(listed, ["value"], "id", LIST_BLOCK).groupBy("value", "low", "high")
+    # Most values stand in one document only; sketches follow the others.
+    listed = distinct.select("id", F.explode("neighbours").alias("value"))
+    likely = (in_block_pairs(listed, ["value"], "id", LIST_BLOCK)
+              .join(distinct.select("id", "n_shingles", "sketch"), "id").groupBy("value", "low", "high")
               .applyInArrow(_likely_links, "a long, b long"))
     families = components(likely)
 
