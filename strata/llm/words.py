@@ -10,23 +10,35 @@ _UNEVEN = re.compile(r"\s\s|\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class WordCache(dict):
+class WordCache:
     """Encoded bytes of words that follow a space, filled through ``encode``.
 
     ``encode`` takes a list of words, each without the space before it, and returns
-    the encoding of a space and the word.  The cache starts anew when it is full."""
+    the encoding of a space and the word.  Words stay in memory up to about twice
+    ``limit`` bytes: when the recent ones fill it, they replace the older ones, from
+    which words that come again are taken back."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
-        super().__init__()
+    #: Bytes that an entry takes besides its word and ids.
+    ENTRY = 200
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 48 << 20):
         self.encode, self.limit = encode, limit
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def encode_texts(self, texts: list[str], first: Callable[[str], bytes]) -> list[bytes]:
         """Encode texts; ``first`` encodes a text's first word, which follows no space."""
         split = [(_SINGLE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" "))
                  for text in texts]
-        missing = list({word for words in split for word in words[1:]} - self.keys())
-        if len(self) + len(missing) > self.limit:
-            self.clear()
-            missing = list({word for words in split for word in words[1:]})
-        self.update(zip(missing, self.encode(missing)))
-        return [first(words[0]) + b"".join(map(self.__getitem__, words[1:])) for words in split]
+        missing = {word for words in split for word in words[1:]} - self.recent.keys()
+        added = {word: self.older[word] for word in missing & self.older.keys()}
+        new = list(missing - added.keys())
+        added.update(zip(new, self.encode(new)))
+        self.recent.update(added)
+        self.size += sum(self.ENTRY + len(word) + len(ids) for word, ids in added.items())
+        encoded = [first(words[0]) + b"".join(map(self.recent.__getitem__, words[1:]))
+                   for words in split]
+        if self.size > self.limit:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        return encoded
