@@ -24,6 +24,8 @@ from strata.llm.words import WordCache
 SPACE = "▁"
 #: Score of parts that do not merge.
 NEVER = float("-inf")
+#: Pairs of neighbouring pieces whose verdict is kept in memory.
+KNOWN_PAIRS = 1 << 17
 
 
 class PieceTransducer:
@@ -42,9 +44,13 @@ class PieceTransducer:
         self.text = [(bytes([int(p.piece[3:5], 16)]) if p.type == kinds["byte"] else
                       p.piece.replace(SPACE, " ").encode() if p.type == kinds["normal"] else b"")
                      for p in spec.pieces]
-        self.reach: dict[str, int] = {}  # longest piece by its first two characters
+        sizes: dict[str, set[int]] = {}
         for piece in self.score:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            if len(piece) > 2:
+                sizes.setdefault(piece[:3], {2, 1}).add(len(piece))
+        #: Lengths that an arc may have, long before short, by its first three characters.
+        self.sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
+        self.allowed = lru_cache(KNOWN_PAIRS)(self._pair)
         self.steps: dict[str, tuple | None] = {}
 
     def _steps(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
@@ -94,17 +100,16 @@ class PieceTransducer:
         The pair machine leaves one path to each position and one to the end, so the search
         goes depth first, long arcs before short ones, and stops at the end."""
         path, at = [""], [0]
-        sizes = [min(len(word), self.reach.get(word[:2], 1))]  # longest arc still to be tried at each position
+        sizes = [iter(self.sizes.get(word[:3], (2, 1)))]  # still to be tried at each position
         while at[-1] < len(word):
             start = at[-1]
-            for size in range(sizes[-1], 0, -1):
+            for size in sizes[-1]:
                 arc = word[start : start + size]
-                if (size == 1 or arc in self.score) and self._pair(path[-1], arc):
-                    sizes[-1] = size - 1
+                if (size == 1 or arc in self.score) and self.allowed(path[-1], arc):
+                    start += len(arc)
                     path.append(arc)
-                    at.append(start + size)
-                    sizes.append(min(len(word) - start - size,
-                                     self.reach.get(word[start + size : start + size + 2], 1)))
+                    at.append(start)
+                    sizes.append(iter(self.sizes.get(word[start : start + 3], (2, 1))))
                     break
             else:
                 path.pop(), at.pop(), sizes.pop()
