@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import duplicate_keys, null_count, null_rows
-from strata.plans.food import APPROX_RSD, FoodPipeline, topic_key_estimates
+from strata.plans.food import APPROX_RSD, GOLD, FoodPipeline, topic_key_estimates
 from strata.plans.parallel import each
-from strata.plans.ride import ENTITIES, RidePipeline, feed_log
+from strata.plans.ride import ENTITIES, HISTORY_NAMES, RidePipeline, feed_log
 from strata.session import new_run_dir, use_utc
 from strata.sources.tables import TableStore, read_source
 
@@ -17,6 +17,19 @@ FOOD_UNIQUE = (("dim_restaurant", "restaurant_id"), ("fact_orders", "order_id"),
                ("dim_customers", "customer_id"))
 FOOD_NOT_NULL = (("fact_order_items", "order_id"), ("fact_delivery_status", "order_id"),
                  ("fact_customer_actions", "order_id"))
+# Child table and column, parent table and column.
+RELATIONS = (
+    ("payments", "trip_id", "trips_v2", "trip_id"),
+    ("payments", "customer_id", "customers", "customer_id"),
+    ("trips_v2", "customer_id", "customers", "customer_id"),
+    ("trips_v2", "driver_id", "drivers", "driver_id"),
+    ("trips_v2", "vehicle_id", "vehicles", "vehicle_id"),
+    ("drivers", "vehicle_id", "vehicles", "vehicle_id"),
+    ("fact_orders", "restaurant_id", "dim_restaurant", "restaurant_id"),
+    ("fact_delivery_status", "order_id", "fact_orders", "order_id"),
+    ("fact_customer_actions", "order_id", "fact_orders", "order_id"),
+    ("fact_customer_actions", "customer_id", "dim_customers", "customer_id"),
+)
 
 
 def _union(parts):
@@ -90,3 +103,43 @@ def run_feed_distinct_keys_approx(spark: SparkSession, source_dir: str) -> DataF
                              .alias("approx_keys")))
     parts.append(topic_key_estimates(read_source(spark, source_dir, "food_messages")))
     return _union(parts)
+
+
+def run_check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per relation between tables: child rows with a value, and those whose value is in
+    no parent row; the latter are kept in one quality table per relation."""
+    store, ride, food = _pipelines(spark, source_dir, "check_relationships")
+    tables = {name: df for name, _, df in _key_tables(ride, food, True)}
+
+    def orphans(relation: tuple[str, str, str, str]) -> DataFrame:
+        child, column, parent, key = relation
+        known = tables[parent].select(F.col(key).alias(column)).distinct()
+        rows = tables[child].where(F.col(column).isNotNull()).join(known, column, "left_anti")
+        return store.overwrite(rows, f"quality.orphans_{column}_{child}")
+
+    parts = []
+    for (child, column, parent, _), rows in zip(RELATIONS, each(orphans, RELATIONS)):
+        parts.append(tables[child].agg(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+            F.lit(parent).alias("parent_table"), F.count(column).alias("checked_rows")).select(
+            "*", rows.agg(F.count(F.lit(1))).scalar().alias("orphan_rows"),
+            rows.agg(F.count_distinct(column)).scalar().alias("orphan_keys")))
+    return _union(parts)
+
+
+def run_publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all silver and gold tables and publish them in Spark's catalog, readable as
+    ``layer.table``; returns the rows and columns of each, read through its name."""
+    store, ride, food = _pipelines(spark, source_dir, "publish_tables")
+    food.refresh()
+    each(ride.silver, RIDE_UNIQUE)
+    ride.trips_daily()
+    each(ride.history, list(HISTORY_NAMES))
+    silver = [*RIDE_UNIQUE, "trips_v2", "orders", "order_items", "delivery_status",
+              "restaurant_updates", "customer_actions"]
+    names = [*(f"silver.{name}" for name in silver),
+             *(f"gold.{name}" for name in [*HISTORY_NAMES.values(), *GOLD])]
+    tables = [(name, store.publish(name)) for name in names]
+    return _union([table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                             F.array(*map(F.lit, table.columns)).alias("column_names"))
+                   for name, table in tables])

@@ -1,9 +1,7 @@
 """Tables stored as Parquet folders under one root, named ``layer.name``.
 
 Each overwrite goes to a new numbered version folder and becomes visible once
-Spark's commit marker is in place; an append adds a segment folder beside the
-current version (``v000003_a000001``) without rewriting it, and a read takes
-the version with its committed segments.  Thus so a job may overwrite a table it reads
+Spark's commit marker is in place, so a job may overwrite a table it reads
 (the new state never replaces files the running query still scans), and a
 failed write leaves the previous version current; the next write numbers
 past the failed folder.  One writer per table is
@@ -143,6 +141,16 @@ class TableStore:
             return self.overwrite(df, name)
         return self.overwrite(upsert_if_newer(self.read(name), df, keys, cdc), name)
 
+    def publish(self, name: str) -> DataFrame:
+        """Make the current version readable in Spark's catalog under ``name`` (layer.table).
+
+        The name is a stored view; publishing again moves it to the newer version in one step."""
+        layer, table = (f"`{part}`" for part in name.split("."))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS "
+                       f"SELECT * FROM parquet.`{self._current_path(name)}`")
+        return self.spark.table(f"{layer}.{table}")
+
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose ``df`` as a replaceable view ``name`` (no stored copy)."""
         df.createOrReplaceTempView(name.replace(".", "_"))
