@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from strata.session import new_run_dir
 
 #: Text bytes that one call of a batch function sees, unless one text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

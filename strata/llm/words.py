@@ -21,7 +21,7 @@ class WordCache:
     #: Bytes that an entry takes besides its word and ids.
     ENTRY = 200
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 48 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 24 << 20):
         self.encode, self.limit = encode, limit
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
