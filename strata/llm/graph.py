@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,40 @@ def in_block_pairs(rows: DataFrame, keys: list[str], row_id: str, size: int) ->
             .withColumnRenamed("_own", "own").drop("_other", "_blocks"))
 
 
+def group_edges(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """First rows of the groups of a table in which the rows of a group follow one another, and
+    the number of rows."""
+    new = np.ones(table.num_rows + 1, bool)
+    if table.num_rows:
+        new[1:-1] = np.any([np.diff(table.column(key).to_numpy()) != 0 for key in keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables of whole groups, many in each, from batches sorted by ``keys``."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch])
+        last = int(group_edges(table, keys)[:-1].max(initial=0))
+        if last:
+            yield table.slice(0, last)
+        rest = table.slice(last).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def tied_roots(a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
+    """For links from rows ``a`` to rows ``b``, the first row that each row is connected to."""
+    root = np.arange(rows)
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        np.minimum.at(lower, b, root[a])
+        if np.array_equal(lower, root):
+            return root
+        root = lower
+
+
 def local_roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first row that each row is connected to."""
     root = np.arange(len(linked))

@@ -10,13 +10,15 @@ families; the Jaccard similarity of the full sets then decides inside each famil
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.graph import components, in_block_pairs, local_roots
+from strata.llm.graph import (components, group_edges, in_block_pairs, local_roots, tied_roots,
+                              whole_groups)
 from strata.llm.text import map_texts, stored
 
 SHINGLE_WORDS = 5
@@ -26,6 +28,9 @@ SKETCH = 32
 #: Estimates at least this high are verified: over three standard deviations below 0.75.
 LIKELY = 0.5
 LIST_BLOCK, FAMILY_BLOCK = 1024, 128
+#: Lists up to this many rows are compared pair by pair, many lists at once.
+SHORT_LIST = 32
+LIST_KEYS = ["value", "low", "high"]
 
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(0, 2**64, 256, np.uint64)
@@ -97,17 +102,20 @@ def _sets(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.frombuffer(b"".join(raw), np.uint64), np.repeat(np.arange(len(raw)), length), length
 
 
-def _roots(table: pa.Table, linked: np.ndarray) -> pa.Table:
-    ids, root = table.column("id").to_numpy(), local_roots(linked)
-    moved = np.flatnonzero(root != np.arange(len(root)))
+def _roots(table: pa.Table, root: np.ndarray) -> pa.Table:
+    ids, moved = table.column("id").to_numpy(), np.flatnonzero(root != np.arange(len(root)))
     return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
 
-def _likely_links(table: pa.Table) -> pa.Table:
-    """Tie documents of one list whose union sketches estimate a high similarity."""
+def _last_values(values: np.ndarray, length: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """Up to where each sketch holds all values of its set; sketches are complete below that."""
+    return np.where(n_shingles <= SKETCH, np.uint64(2**64 - 1), values[np.cumsum(length) - 1])
+
+
+def _likely_in_list(table: pa.Table) -> np.ndarray:
+    """Which rows of one list have union sketches that estimate a high similarity."""
     values, owner, length = _sets(table, "sketch")
-    full = table.column("n_shingles").to_numpy() <= SKETCH
-    last = np.where(full, np.uint64(2**64 - 1), values[np.cumsum(length) - 1])
+    last = _last_values(values, length, table.column("n_shingles").to_numpy())
     # Both sketches are complete up to the smaller of their last values.
     order = np.argsort(last, kind="stable")
     at = np.searchsorted(last[order], values)  # first row whose last value is not below it
@@ -116,14 +124,48 @@ def _likely_links(table: pa.Table) -> pa.Table:
     within = np.empty((len(last), len(last)), np.int64)
     within[:, order] = np.cumsum(below, axis=1)[:, :-1]  # own values up to the other's last
     common = _matches(values, owner, len(last))
-    return _roots(table, common >= LIKELY * (within + within.T - common))
+    return common >= LIKELY * (within + within.T - common)
+
+
+def _likely_pairs(table: pa.Table, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same for pairs of rows: whether rows ``a`` and ``b`` are likely copies."""
+    values, owner, length = _sets(table, "sketch")
+    last = _last_values(values, length, table.column("n_shingles").to_numpy())
+    none = np.uint64(2**64 - 1)
+    sketch = np.full((len(length), SKETCH), none)
+    sketch[owner, np.arange(len(values)) - np.repeat(np.cumsum(length) - length, length)] = values
+    likely = np.zeros(len(a), bool)
+    for k in range(0, len(a), 1 << 14):
+        i, j = a[k : k + (1 << 14)], b[k : k + (1 << 14)]
+        both = np.sort(np.concatenate([sketch[i], sketch[j]], axis=1), axis=1)
+        common = ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] < none)).sum(axis=1)
+        within = ((both <= np.minimum(last[i], last[j])[:, None]) & (both < none)).sum(axis=1)
+        likely[k : k + (1 << 14)] = common >= LIKELY * (within - common)
+    return likely
+
+
+def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the likely copies of each list, from batches sorted by list."""
+    for table in whole_groups(batches, LIST_KEYS):
+        edges = group_edges(table, LIST_KEYS)
+        start, size = edges[:-1], np.diff(edges)
+        after = np.repeat(edges[1:], size) - np.arange(table.num_rows) - 1  # later rows of the list
+        after[np.repeat(size > SHORT_LIST, size)] = 0
+        a = np.repeat(np.arange(table.num_rows), after)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+        likely = _likely_pairs(table, a, b)
+        root = tied_roots(a[likely], b[likely], table.num_rows)
+        for k in np.flatnonzero(size > SHORT_LIST):
+            root[start[k] : edges[k + 1]] = start[k] + local_roots(
+                _likely_in_list(table.slice(start[k], size[k])))
+        yield from _roots(table, root).to_batches()
 
 
 def _true_links(table: pa.Table) -> pa.Table:
     """Tie documents of one family whose full sets are similar enough."""
     values, owner, length = _sets(table, "shingles")
     common = _matches(values, owner, len(length))
-    return _roots(table, 100 * common >= PERCENT * (length[:, None] + length - common))
+    return _roots(table, local_roots(100 * common >= PERCENT * (length[:, None] + length - common)))
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -141,8 +183,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
     # Most values stand in one document only; sketches follow the others.
     listed = distinct.select("id", F.explode("neighbours").alias("value"))
     likely = (in_block_pairs(listed, ["value"], "id", LIST_BLOCK)
-              .join(distinct.select("id", "n_shingles", "sketch"), "id").groupBy("value", "low", "high")
-              .applyInArrow(_likely_links, "a long, b long"))
+              .join(distinct.select("id", "n_shingles", "sketch"), "id")
+              .repartition(*LIST_KEYS).sortWithinPartitions(*LIST_KEYS)
+              .mapInArrow(_likely_links, "a long, b long"))
     families = components(likely)
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import embedding_dedup, near_dedup, repeated_text
 from strata.llm.graph import components
@@ -84,6 +85,22 @@ def check_repeats(df):
     assert found == dict(zip([r.doc_id for r in rows], removed([r.text for r in rows])))
 
 
+def test_lists_cut_by_batches_give_the_same_links(monkeypatch):
+    texts = [" ".join(f"w{i // 6}x{k + (k % 40 < i % 6)}" for k in range(60 + i % 3)) for i in range(90)]
+    rows = near_dedup._sketch_batch(pa.RecordBatch.from_pydict({"doc_id": range(90), "text": texts}))
+    table = pa.table({"id": rows.column("doc_id"), "n_shingles": rows.column("n_shingles"),
+                      "sketch": rows.column("sketch"), "value": [i // 18 for i in range(90)],
+                      "low": [0] * 90, "high": [0] * 90})
+
+    def links(batch_rows: int, short: int) -> list[dict]:
+        monkeypatch.setattr(near_dedup, "SHORT_LIST", short)
+        found = near_dedup._likely_links(iter(table.to_batches(batch_rows)))
+        return [row for batch in found for row in batch.to_pylist()]
+
+    assert links(90, 32)
+    assert links(7, 32) == links(90, 32) == links(90, 1) == links(25, 1)
+
+
 def test_repeats_equal_brute_force(docs):
     check_repeats(docs)
 
