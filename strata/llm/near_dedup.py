@@ -31,6 +31,9 @@ LIST_BLOCK, FAMILY_BLOCK = 1024, 128
 #: Lists up to this many rows are compared pair by pair, many lists at once.
 SHORT_LIST = 32
 LIST_KEYS = ["value", "low", "high"]
+#: Ids of family members that are sent to all executors at most (about 64 MB); with more, texts
+#: are shuffled to them instead.
+SENT_IDS = 1 << 21
 
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(0, 2**64, 256, np.uint64)
@@ -187,6 +190,8 @@ def group_documents(docs: DataFrame) -> DataFrame:
               .repartition(*LIST_KEYS).sortWithinPartitions(*LIST_KEYS)
               .mapInArrow(_likely_links, "a long, b long"))
     families = components(likely)
+    if families.count() <= SENT_IDS:
+        families = F.broadcast(families)
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text).tobytes() for text in batch.column("text").to_pylist()]

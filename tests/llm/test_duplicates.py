@@ -56,6 +56,7 @@ def test_groups_of_nothing(nothing):
 def test_groups_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LIST_BLOCK", 4)
     monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 3)
+    monkeypatch.setattr(near_dedup, "SENT_IDS", 0)
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:k] + [f"new{k}"] + base[k:]) for k in range(0, 60, 3)]
     check_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
