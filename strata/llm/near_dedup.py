@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 #: Links need 100 x intersection >= PERCENT x union.
 PERCENT = 75
 SKETCH = 32
-#: Estimates at least this high are verified: over three standard deviations below 0.75.
-LIKELY = 0.5
+#: Estimates at least this high are verified.  One in thirty million pairs at 0.75 stays below.
+LIKELY = 0.3
 LIST_BLOCK, FAMILY_BLOCK = 1024, 128
 #: Lists up to this many rows are compared pair by pair, many lists at once.
 SHORT_LIST = 32

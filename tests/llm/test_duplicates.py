@@ -62,6 +62,13 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
     check_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_a_low_estimate_does_not_lose_a_link(spark):
+    # The sketches of these two have 15 of 32 values in common, their sets 90 of 120.
+    words = [f"w849x{i}" for i in range(124)]
+    texts = [" ".join(words[:94]), " ".join(words)]
+    assert check_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def removed(texts):
     """Per text: bytes, removed bytes, spans and the digest of the rest."""
     seen, out = set(), []
