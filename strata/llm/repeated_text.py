@@ -7,7 +7,9 @@ byte by byte.
 
 Suffixes meet by their content.  The k-gram with the smallest hash in a string names it, and
 neighbouring suffixes mostly share that name, so a few names stand for all positions of a
-text.  Only text under names that occur more than once is moved and sorted.
+text.  Only text under names that occur more than once is moved and sorted.  Under very frequent
+names no text is moved: two hashes of each string find its first occurrence, so that a passage
+which most documents share does not bring them all together in one place.
 """
 
 from __future__ import annotations
@@ -25,13 +27,12 @@ from strata.llm.text import map_texts, stored
 #: A string of this many bytes counts as repeated.
 REPEAT = 100
 GRAM = 24
-#: Names met more often than this are narrowed by further k-grams, so that a frequent line
-#: does not bring all texts around it together.
-FREQUENT = 200
+#: Strings under names met more often than this are compared by 128 bits of hashes, one by one.
+FREQUENT = 2000
 #: Pieces of text that one sorting step takes, about.
 GROUP_PIECES = 20_000
 
-_BYTE = np.random.default_rng(20240301).integers(0, 2**64, 256, np.uint64)
+_BYTE, _OTHER_BYTE = np.random.default_rng(20240301).integers(0, 2**64, (2, 256), np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -41,14 +42,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _prefix_hashes(raw: np.ndarray) -> np.ndarray:
+def _prefix_hashes(raw: np.ndarray, byte: np.ndarray = _BYTE) -> np.ndarray:
     """Hashes of all prefixes: sums of byte values times powers of an odd base, modulo 2^64."""
     if len(_powers[0]) < len(raw) + 1:
         size = max(1 << 20, len(raw) + 1)
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
             _powers[k] = np.cumprod(np.concatenate([_powers[k][:1], np.full(size, base, np.uint64)]))
     return np.concatenate([np.zeros(1, np.uint64),
-                           np.cumsum(_BYTE[raw] * _powers[0][: len(raw)], dtype=np.uint64)])
+                           np.cumsum(byte[raw] * _powers[0][: len(raw)], dtype=np.uint64)])
 
 
 def _string_hashes(prefix: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:
@@ -95,16 +96,6 @@ class Runs:
         places = np.cumsum(np.concatenate([[True], at[1:] != at[:-1]]))
         self.count = places[self.last] - places[self.first] + 1
 
-    def narrowed(self, run: int) -> list[tuple[int, int, int]]:
-        """Split one run wherever a k-gram that is smallest in another order changes."""
-        first, last = int(self.first[run]), int(self.last[run])
-        grams = self.grams[first : last + REPEAT - GRAM + 1]
-        name = np.full(last - first + 1, self.name[run])
-        for order in (1, 2, 3):
-            name = _mixed(name + _names(_mixed(grams ^ _BYTE[order]))[0])
-        cut = [0, *(np.flatnonzero(name[1:] != name[:-1]) + 1).tolist(), len(name)]
-        return [(first + a, first + b - 1, int(name[a])) for a, b in zip(cut, cut[1:])]
-
 
 def _raw_texts(batch: pa.RecordBatch) -> list[bytes]:
     return [(text or "").encode("utf-8", "replace") for text in batch.column("text").to_pylist()]
@@ -127,19 +118,16 @@ def _listed(runs: Runs, lists: pa.Array) -> np.ndarray:
 
 
 def _piece_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Text under shared names, once for equal pieces: the earliest."""
+    """Text under shared names that are not frequent, once for equal pieces: the earliest."""
     batch = batch.take(pc.sort_indices(batch.column("doc_id")))
     runs, docs = Runs(_raw_texts(batch)), batch.column("doc_id").to_numpy()
-    shared, often = _listed(runs, batch.column("names")), _listed(runs, batch.column("frequent"))
+    moved = _listed(runs, batch.column("names")) & ~_listed(runs, batch.column("frequent"))
     found: dict[tuple[int, bytes], tuple[int, int]] = {}
     raw = runs.raw.tobytes()
-    for run in np.flatnonzero(shared).tolist():
-        text = runs.text[run]
-        pieces = (runs.narrowed(run) if often[run] else
-                  [(int(runs.first[run]), int(runs.last[run]), int(runs.name[run]))])
-        for first, last, name in pieces:
-            found.setdefault((name, raw[first : last + REPEAT]),
-                             (int(docs[text]), first - int(runs.begin[text])))
+    for run in np.flatnonzero(moved).tolist():
+        text, first = runs.text[run], int(runs.first[run])
+        found.setdefault((int(runs.name[run]), raw[first : int(runs.last[run]) + REPEAT]),
+                         (int(docs[text]), first - int(runs.begin[text])))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array([name for name, _ in found], np.uint64).view(np.int64)),
          pa.array([piece for _, piece in found], pa.binary()),
@@ -147,6 +135,26 @@ def _piece_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
          pa.array([at for _, at in found.values()], pa.int64())], ["name", "piece", "doc_id", "at"])
 
 
+def _string_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Both hashes of every string under a frequent name, once for equal strings: the earliest."""
+    batch = batch.filter(pc.greater(pc.fill_null(pc.list_value_length(batch.column("frequent")), 0), 0))
+    batch = batch.take(pc.sort_indices(batch.column("doc_id")))
+    runs, docs = Runs(_raw_texts(batch)), batch.column("doc_id").to_numpy()
+    often = _listed(runs, batch.column("frequent"))
+    first, count = runs.first[often], (runs.last - runs.first + 1)[often]
+    place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    text = np.repeat(runs.text[often], count)
+    a, b = (_string_hashes(_prefix_hashes(runs.raw, byte), REPEAT, place) for byte in (_BYTE, _OTHER_BYTE))
+    order = np.lexsort((b, a))  # stable: equals stay in corpus order
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)
+    kept = order[new]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a[kept].view(np.int64)), pa.array(b[kept].view(np.int64)),
+         pa.array(docs[text[kept]], pa.int64()), pa.array(place[kept] - runs.begin[text[kept]], pa.int64())],
+        ["hash", "other_hash", "doc_id", "at"])
+
+
 def _differ(raw: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the strings at ``a`` and ``b`` differ, eight bytes at a time."""
     word = sum(raw[k : len(raw) - 7 + k].astype(np.uint64) << np.uint64(8 * k) for k in range(8))
@@ -233,13 +241,18 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         F.collect_set("name").alias("names"),
         F.collect_set(F.when(F.col("total") > FREQUENT, F.col("name"))).alias("frequent")), "shared_names")
     texts = docs.join(lists, "doc_id", "left")
-    # Both uses read the same columns of the same join, so Spark moves the texts once.
-    pieces = map_texts(texts.select("doc_id", "text", "names", "frequent"), _piece_batch,
-                       "name long, piece binary, doc_id long, at long")
+    # All uses read the same columns of the same join, so Spark moves the texts once.
+    listed = texts.select("doc_id", "text", "names", "frequent")
+    pieces = map_texts(listed, _piece_batch, "name long, piece binary, doc_id long, at long")
+    strings = map_texts(listed, _string_batch, "hash long, other_hash long, doc_id long, at long")
+    earliest_strings = strings.groupBy("hash", "other_hash").agg(
+        F.min(F.struct("doc_id", "at")).alias("least")).select(
+        "least.doc_id", F.col("least.at").alias("first"), F.col("least.at").alias("last"))
     total = lists.agg(F.sum(F.size("names"))).first()[0] or 0
     groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_PIECES)
     firsts = (pieces.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)).alias("part"))
               .applyInArrow(_sort_group, "doc_id long, first long, last long")
+              .union(earliest_strings)
               .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("firsts")))
     return texts.drop("frequent").join(firsts, "doc_id", "left")
 

@@ -120,6 +120,20 @@ def test_repeats_around_a_frequent_line(spark, monkeypatch):
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_a_passage_in_most_texts_does_not_bring_them_together():
+    passage = " ".join(hashlib.md5(bytes([i])).hexdigest() for i in range(9))
+    texts = [f"{hashlib.sha512(bytes([i])).hexdigest()} {passage} {i} and on" for i in range(50)]
+    names = repeated_text._name_batch(pa.RecordBatch.from_pydict({"doc_id": range(50), "text": texts}))
+    times = names.column("name").value_counts().to_pylist()
+    shared = [row["values"] for row in times if row["counts"] > 1]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(50), "text": texts, "names": [shared] * 50,
+                                        "frequent": [shared] * 50})
+    assert shared and repeated_text._piece_batch(batch).num_rows == 0
+    strings = repeated_text._string_batch(batch).to_pylist()
+    inside = [r for r in strings if 129 <= r["at"] <= 129 + len(passage) - 100]
+    assert len(inside) == len(passage) - 99 and {r["doc_id"] for r in inside} == {0}
+
+
 def test_repeats_of_nothing(nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
