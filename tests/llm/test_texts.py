@@ -110,6 +110,24 @@ def test_license_statements(spark):
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_license_statements_in_other_words(spark):
+    # Made-up statements, and the MIT grant as it stands in licence files.
+    grant = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software '
+             'and associated documentation files (the "Software"), to deal in the Software without '
+             'restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+             'distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom '
+             'the Software is furnished to do so, subject to the following conditions:')
+    cases = {grant: "mit", "Released under the GPL v3": "gpl", "Distributed under CC BY-SA 4.0": "cc-by-sa",
+             "Dedicated to the public domain": "public-domain", "All code is available under GPLv2 or later.": "gpl",
+             "Our photos are published under Creative Commons Attribution-ShareAlike.": "cc-by-sa",
+             "You may use this library under the MIT terms.": "mit",
+             "These maps are distributed under CC-BY.": "cc-by",
+             "Er fuhr mit dem Rad durch die Stadt.": None, "The Apache people rode over the hills.": None}
+    df = spark.createDataFrame([(1, "\n".join(cases))], "doc_id long, text string")
+    found = {r.statement: r.family for r in licenses.scan(df).collect()}
+    assert found == {line: family for line, family in cases.items() if family}
+
+
 def test_mixing_meets_the_targets(stored_docs, docs, nothing):
     weights = {"en": 0.25, "fr": 0.25, "de": 0.25, "es": 0.25}
     mixed = mixing.mix(stored_docs, stored_docs, weights)
