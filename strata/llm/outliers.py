@@ -3,7 +3,8 @@
 Fixed rules reject texts that are too short or mostly repetition.  The others are
 compared with their group's centre and covariance, estimated by minimum covariance
 determinant: each step refits both to the share of rows that lie closest, so junk does
-not widen the estimate it is judged by.
+not widen the estimate it is judged by.  Groups too small for an estimate of their own are
+judged by that of their language, or of all texts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ CORE_SHARE = 0.75
 #: about once in ten million rows.
 CUT = 40.0
 MIN_WORDS = 50
+#: Fewer rows than five per part give no estimate in which junk would stand out.
+MIN_ROWS = 5 * len(PARTS)
+ALL = "all"
 STEPS = 3
 
 
@@ -95,13 +99,23 @@ def judge(docs: DataFrame) -> DataFrame:
     """Counts, distance and verdict of every document (doc_id, text, lang, source).
 
     A null language or source forms a stratum of its own.  Null and empty texts
-    have no words and fail the fixed rules."""
+    have no words and fail the fixed rules.  ``judged_by`` names the estimate used: the
+    stratum's, or with fewer than MIN_ROWS rows its language's, then that of all documents."""
     stratum = F.to_json(F.struct("lang", "source")).alias("stratum")
+    language = F.concat(F.lit("language "), F.to_json(F.struct("lang"))).alias("language")
     counts = stored(document_counts(docs, ["doc_id", "lang", "source"]).select(
-        "*", stratum, *_part_columns(), base_failed().alias("base_failed")), "document_counts")
-    fits = fit_groups(counts.where("not base_failed"))
+        "*", stratum, language, *_part_columns(), base_failed().alias("base_failed")), "document_counts")
+    passed = counts.where("not base_failed")
+    sizes = passed.groupBy("stratum", "language").agg(F.count("*").alias("n"))
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("language_n"))
+    judges = stored(sizes.join(languages, "language").select("stratum", F.when(
+        F.col("n") >= MIN_ROWS, F.col("stratum")).when(F.col("language_n") >= MIN_ROWS, F.col("language"))
+        .otherwise(ALL).alias("judged_by")), "judges")
+    vectors = (passed.select(*PARTS, F.explode(F.array("stratum", "language", F.lit(ALL))).alias("stratum"))
+               .join(F.broadcast(judges.select(F.col("judged_by").alias("stratum"))), "stratum", "left_semi"))
+    fits = fit_groups(vectors).withColumnRenamed("stratum", "judged_by")
     distance = F.coalesce(_distance(len(PARTS)), F.lit(0.0))
-    return (counts.join(fits, "stratum", "left").withColumn("distance", distance)
+    return (counts.join(judges, "stratum", "left").join(fits, "judged_by", "left").withColumn("distance", distance)
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUT)))
 
 
