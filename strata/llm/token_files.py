@@ -40,7 +40,7 @@ def _encoder(definition: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     starts = np.zeros(tokenizer.get_vocab_size(), bool)
     for piece, number in tokenizer.get_vocab().items():
         starts[number] = piece.startswith("Ġ")  # how byte-level pieces write a space
@@ -60,7 +60,14 @@ def _encoder(definition: str):
         return [found[w] for w in words]
 
     cache = WordCache(after_space)
-    return lambda texts: cache.encode_texts(texts, whole)
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        """Texts that hold an added token, which also splits words, are encoded whole."""
+        special = [any(token in text for token in added) for text in texts]
+        others = iter(cache.encode_texts([t for t, s in zip(texts, special) if not s], whole))
+        return [whole(t) if s else next(others) for t, s in zip(texts, special)]
+
+    return encode_texts
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:

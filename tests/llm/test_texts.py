@@ -25,7 +25,9 @@ def test_token_files_hold_the_library_ids(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
+    marked = "One text.<|endoftext|>Another  <|endoftext|> and its end"
+    docs = docs.union(spark.createDataFrame([(20, marked, "en", "a", len(marked), "x", 0.5)], docs.schema))
+    assert 50256 in library.encode(marked).ids
     path = f"file://{tmp_path}/tokens"
     token_files.write_token_files(docs, path, tokenizer("byte_bpe_50k.json"))
     found = {r.doc_id: r for r in token_files.read_tokens(spark, path).collect()}
