@@ -1,10 +1,8 @@
-"""SentencePiece encoding and decoding with weighted finite-state transducers.
+"""SentencePiece encoding and decoding by a search over pairs of neighbouring pieces.
 
-Three transducers are composed with each word: the normaliser (spaces become ``▁``), the
-pieces with byte fallback, and a machine over pairs of neighbouring pieces.  The last one
-allows a pair only if merging its joined text yields that pair again; the one path that all
-pairs allow is the model's segmentation, so the shortest path in the tropical semiring (least
-total weight) finds it in one pass over the word.  Pieces never hold a space after another
+Spaces become ``▁``, and each word is split into pieces, with byte fallback.  A pair of
+neighbours is allowed only if merging its joined text yields that pair again; the one path
+that all pairs allow is the model's segmentation, and a depth-first search finds it.  Pieces never hold a space after another
 character, so words are encoded once each and kept in a cache.
 """
 
@@ -95,9 +93,9 @@ class PieceTransducer:
                 b += 1
 
     def shortest_path(self, word: str) -> list[str]:
-        """Pieces and single characters on the path of least weight.
+        """Pieces and single characters on the one path that all pairs allow.
 
-        The pair machine leaves one path to each position and one to the end, so the search
+        The pairs leave one path to each position and one to the end, so the search
         goes depth first, long arcs before short ones, and stops at the end."""
         path, at = [""], [0]
         sizes = [iter(self.sizes.get(word[:3], (2, 1)))]  # still to be tried at each position
