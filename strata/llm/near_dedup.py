@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.graph import (components, group_edges, in_block_pairs, local_roots, tied_roots,
                               whole_groups)
 from strata.llm.text import map_texts, stored
+from strata.llm.words import hash_words, mixed
 
 SHINGLE_WORDS = 5
 #: Links need 100 x intersection >= PERCENT x union.
@@ -35,19 +36,9 @@ LIST_KEYS = ["value", "low", "high"]
 #: are shuffled to them instead.
 SENT_IDS = 1 << 21
 
-_RNG = np.random.default_rng(20240229)
-_BYTE = _RNG.integers(0, 2**64, 256, np.uint64)
-_PLACE = _RNG.integers(0, 2**63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (multiply and shift)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of a text's word shingles, ignoring the case of A to Z.
 
@@ -58,15 +49,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     if not len(start):
         return np.zeros(0, np.uint64)
     length = np.flatnonzero(~space[1:-1] & space[2:]) + 1 - start
-    letters = raw[~space[1:-1]]
-    first = np.cumsum(length) - length
-    place = np.arange(len(letters)) - np.repeat(first, length)
-    word = _mixed(np.add.reduceat(_BYTE[letters] * _PLACE[place & 1023]
-                                  + (place >> 10).astype(np.uint64), first) + length.astype(np.uint64))
+    word = hash_words(raw[~space[1:-1]], length)
     size = min(SHINGLE_WORDS, len(word))
     total = np.full(len(word) - size + 1, size, np.uint64)
     for k in range(size):
-        total = _mixed(total + word[k : len(word) - size + 1 + k])
+        total = mixed(total + word[k : len(word) - size + 1 + k])
     return np.unique(total)
 
 
@@ -77,7 +64,7 @@ def _sketch_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
          pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
                    for s in sets], pa.binary()),
          pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary()),
-         pa.array([s[:SKETCH].view(np.int64)[1:] ^ _mixed(s[:SKETCH][:-1]).view(np.int64)
+         pa.array([s[:SKETCH].view(np.int64)[1:] ^ mixed(s[:SKETCH][:-1]).view(np.int64)
                    if len(s) else np.zeros(0, np.int64) for s in sets], pa.list_(pa.int64()))],
         ["doc_id", "n_shingles", "digest", "sketch", "neighbours"])
 

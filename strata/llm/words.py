@@ -1,10 +1,36 @@
-"""Encoding texts word by word with a cache, for tokenizers that never join over a space."""
+"""Words of texts: hashes of many at once, and encoding word by word with a cache, for tokenizers
+that never join over a space."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
 
+import numpy as np
+
+_RNG = np.random.default_rng(20240229)
+_BYTE = _RNG.integers(0, 2**64, 256, np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly (multiply and shift)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def hash_words(letters: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of each word, from the bytes of all words in a row and the bytes of each word.
+
+    A byte counts with a power of the base for its place, so any two places differ."""
+    first = np.cumsum(length) - length
+    place = np.arange(len(letters)) - np.repeat(first, length)
+    powers = np.full(int(length.max(initial=1)), _BASE)
+    powers[0] = 1
+    powers = np.multiply.accumulate(powers)
+    return mixed(np.add.reduceat(_BYTE[letters] * powers[place], first) + length.astype(np.uint64))
+
 #: White space next to white space, or at the end: only there can a word hold spaces.
 _UNEVEN = re.compile(r"\s\s|\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
