@@ -30,12 +30,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
-              column: str = "text") -> DataFrame:
+              column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``fn`` to batches of ``docs`` that are bounded by the bytes of their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 yield fn(part)
 
     return docs.mapInArrow(run, schema)
