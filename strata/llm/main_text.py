@@ -42,6 +42,9 @@ CONTENT_WEIGHT = 0.9
 #: Nodes count as important as long as fewer pages than this show otherwise.
 DOUBT = 5
 LEAST_IMPORTANCE = 0.3
+#: Unimportant nodes that are sent to all executors at most (about 32 MB); with more, each page's own
+#: are brought to it by a shuffle.
+SENT_NODES = 1 << 20
 
 
 def _hash(*parts: object) -> int:
@@ -251,11 +254,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(*keep, F.col("html").alias("_html"), _host("url").alias("_host"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*keep).schema), _TREE])
     trees = stored(map_texts(rows, _parse_batch(keep), schema, "_html"), "page_trees")
-    low = node_importance(trees).where(F.col("importance") < LEAST_IMPORTANCE).select("host", "node")
-    removed = (trees.select("host", "page", F.explode(F.array_distinct("blocks.node")).alias("node"))
-               .join(low, ["host", "node"]).groupBy("host", "page").agg(F.collect_set("node").alias("removed")))
+    low = stored(node_importance(trees).where(F.col("importance") < LEAST_IMPORTANCE).select("host", "node"), "low_nodes")
+    if low.count() <= SENT_NODES:
+        keys, removed = ["host"], F.broadcast(low.groupBy("host").agg(F.collect_set("node").alias("removed")))
+    else:
+        keys = ["host", "page"]
+        removed = (trees.select(*keys, F.explode(F.array_distinct("blocks.node")).alias("node"))
+                   .join(low, ["host", "node"]).groupBy(*keys).agg(F.collect_set("node").alias("removed")))
     kept = F.filter("blocks", lambda b: b.important & ~F.coalesce(F.array_contains("removed", b.node), F.lit(False)))
-    return (trees.join(removed, ["host", "page"], "left")
+    return (trees.join(removed, keys, "left")
             .withColumn("text", F.array_join(F.transform(kept, lambda b: b.text), "\n"))
             .select(*keep, "text", F.char_length("text").cast("long").alias("n_chars")))
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import main_text
 from strata.llm.main_text import extract_text, node_importance, page_tree
 from tests.llm.conftest import prose
 
@@ -35,7 +36,9 @@ def test_deep_and_long_pages():
     assert text_of("<p>" + "word " * 300_000) == ("word " * 300_000).strip()
 
 
-def test_repeated_blocks_of_a_site_go(spark):
+@pytest.mark.parametrize("sent", [0, 100])
+def test_repeated_blocks_of_a_site_go(spark, monkeypatch, sent):
+    monkeypatch.setattr(main_text, "SENT_NODES", sent)
     # A made-up site: nothing names its bar as furniture, but all pages show the same one.
     rows = [(f"http://A.example/{i}", f"<div class=x1><p>Call us any time</p></div><div class=x2><p>{prose(i, 40)}</p>"
              f"<p>{prose(i + 100, 30)}</p></div>") for i in range(40)]
