@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, DataType, StringType, StructField, StructType, VariantType,
+    ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType,
 )
 
 # Text form of timestamps in published messages: six fraction digits, no zone.
@@ -40,17 +40,25 @@ def _only_text(value: Column, kind: DataType) -> Column:
 
 
 def _as_list(text: Column, schema: StructType) -> Column:
-    """The objects of a text put in brackets: one if the text is a single JSON object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_untyped_text(schema)), STRICT)
+    """The objects of a text put in brackets, with an object ``{"__end": true}`` after them.
+
+    A text that is a single JSON object gives two objects, the end last; a text that closes the
+    brackets itself never reaches it."""
+    marked = StructType([*_untyped_text(schema).fields, StructField("__end", BooleanType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":true}]')), ArrayType(marked), STRICT)
+
+
+def _is_single(found: Column) -> Column:
+    """Whether :func:`_as_list` found one object and the end."""
+    first, end = F.get(found, F.lit(0)), F.get(found, F.lit(1))
+    return F.coalesce((F.size(found) == 2) & first.isNotNull() & end["__end"], F.lit(False))
 
 
 def is_json_object(text: str | Column) -> Column:
     """TRUE when the text is one JSON object and nothing else; bad or cut-off text,
     bare scalars, arrays and several objects are FALSE; NULL stays NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    found = _as_list(text, StructType([StructField("any", StringType())]))
-    single = (F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull()
-    return F.when(text.isNotNull(), F.coalesce(single, F.lit(False)))
+    return F.when(text.isNotNull(), _is_single(_as_list(text, StructType([StructField("any", StringType())]))))
 
 
 def parse_json(text: str | Column, schema: StructType | str) -> Column:
@@ -65,7 +73,7 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     found = _as_list(text, schema)
     typed = F.transform(found, lambda item: _only_text(item, schema))
-    return F.when(F.size(found) == 1, F.get(typed, F.lit(0)))
+    return F.when(_is_single(found), F.get(typed, F.lit(0)))
 
 
 def encode_json(*cols: str | Column) -> Column:

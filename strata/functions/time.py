@@ -13,7 +13,7 @@ OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
 EMPTY_MARK = dt.datetime(1900, 1, 1, 0, 0, 0)
 
 # ISO local date-time with an optional fraction of up to six digits, no zone.
-ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def open_end() -> Column:

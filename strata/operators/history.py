@@ -93,11 +93,11 @@ def advance_open_versions(open_versions: DataFrame, current: DataFrame, key: str
     return j.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
 
 
-def replay_history(changes: DataFrame, key: str, updated_at: str, day: str,
-                   tie_break: Sequence[str] | None = None,
-                   stamp: Callable[[Column], Column] | None = None,
-                   stamp_column: str | None = None) -> DataFrame:
-    """History after one scheduled run per arrival day, in one pass.
+def opened_versions(changes: DataFrame, key: str, updated_at: str, day: str,
+                    tie_break: Sequence[str] | None = None,
+                    stamp: Callable[[Column], Column] | None = None,
+                    stamp_column: str | None = None, known: DataFrame | None = None) -> DataFrame:
+    """The versions that one scheduled run per arrival day opens, without their validity.
 
     ``changes`` holds the rows each run could see, tagged with the arrival
     ``day`` that made them visible.  Before the run of day *d* the current
@@ -107,26 +107,46 @@ def replay_history(changes: DataFrame, key: str, updated_at: str, day: str,
     So a version opens on *d* exactly when the newest row of the key among
     day *d*'s rows is strictly newer than every row of earlier days.
 
-    Plan: newest row per (key, day) -- reduced before the shuffle, which also
-    spreads a hot key over its days -- then two windows per key over at most
-    one row per day: the running maximum of earlier days, and ``lead`` for
-    ``valid_to``.  ``stamp`` maps a day to the run's processing time, written
-    to ``stamp_column``.
+    ``known`` (key, ``last``) gives the newest time of keys that runs before ``changes`` have
+    historised.  ``stamp`` maps a day to the run's processing time, written to ``stamp_column``.
     """
     rows = _historisable(changes, key, updated_at)
     business = [c for c in changes.columns if c != day]
     if tie_break is None:
         tie_break = [c for c in business if c not in (key, updated_at)]
     daily = latest_per_key(rows, [key, day], updated_at, tie_break)
-    by_day = Window.partitionBy(key).orderBy(day)
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    opened = (daily.withColumn("__before", F.max(updated_at).over(earlier))
+    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(updated_at).over(earlier)
+    if known is not None:
+        daily = daily.join(known.select(key, F.col("last").alias("__last")), key, "left")
+        before = F.greatest(before, "__last")
+    opened = (daily.withColumn("__before", before)
               .where(F.col("__before").isNull() | (F.col(updated_at) > F.col("__before"))))
     if stamp is not None and stamp_column is not None:
         opened = opened.withColumn(stamp_column, stamp(F.col(day)))
+    return opened.select(*business)
+
+
+def with_validity(opened: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Versions with their interval: each ends where the key's next one begins."""
     by_time = Window.partitionBy(key).orderBy(updated_at)
     valid_to = F.coalesce(F.lead(updated_at).over(by_time), open_end())
-    return _with_version_columns(opened.select(*business), key, updated_at, valid_to)
+    return _with_version_columns(opened, key, updated_at, valid_to)
+
+
+def replay_history(changes: DataFrame, key: str, updated_at: str, day: str,
+                   tie_break: Sequence[str] | None = None,
+                   stamp: Callable[[Column], Column] | None = None,
+                   stamp_column: str | None = None) -> DataFrame:
+    """History after one scheduled run per arrival day, in one pass (see :func:`opened_versions`).
+
+    Plan: newest row per (key, day) -- reduced before the shuffle, which also
+    spreads a hot key over its days -- then two windows per key over at most
+    one row per day: the running maximum of earlier days, and ``lead`` for
+    ``valid_to``.
+    """
+    opened = opened_versions(changes, key, updated_at, day, tie_break, stamp, stamp_column)
+    return with_validity(opened, key, updated_at)
 
 
 def as_of(history: DataFrame, instant: Column) -> DataFrame:

@@ -30,25 +30,18 @@ def upsert_if_newer(target: DataFrame, source: DataFrame, keys: Sequence[str],
       every merge.
 
     ``source`` must hold at most one row per non-null key (see
-    :func:`strata.operators.dedup.latest_per_key`).  The update side is a left
-    join of the target with the batch, which adaptive execution turns into a
-    broadcast join when the batch is small; new rows come from an anti join
-    that reads only the target's key columns.
+    :func:`strata.operators.dedup.latest_per_key`).  One full outer join reads each side once.
     """
     cols = target.columns
     src = source.select(
         *[F.col(k).alias(f"__src_key{i}") for i, k in enumerate(keys)],
-        F.struct(*[F.col(c) for c in cols]).alias("__src"),
-    )
+        F.struct(*cols).alias("__src"))
     tgt = target.select(*[F.col(k).alias(f"__tgt_key{i}") for i, k in enumerate(keys)],
-                        *[F.col(c) for c in cols])
-    joined = tgt.join(src, _key_match(len(keys)), "left")
-    take = (F.col("__src").isNotNull() & F.col(cdc).isNotNull()
-            & F.col(f"__src.{cdc}").isNotNull() & (F.col(f"__src.{cdc}") >= F.col(cdc)))
-    updated = joined.select(
-        *[F.when(take, F.col(f"__src.{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    inserted = source.select(*cols).join(target.select(*keys), list(keys), "left_anti")
-    return updated.unionByName(inserted)
+                        F.struct(*cols).alias("__tgt"))
+    newer = F.coalesce(F.col(f"__src.{cdc}") >= F.col(f"__tgt.{cdc}"), F.lit(False))
+    row = F.when(F.col("__tgt").isNull() | newer, F.col("__src")).otherwise(F.col("__tgt"))
+    return (tgt.join(src, _key_match(len(keys)), "full_outer").select(row.alias("__row"))
+            .select(*[F.col(f"__row.{c}").alias(c) for c in cols]))
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -127,10 +127,11 @@ def run_check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def run_publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh all silver and gold tables and publish them in Spark's catalog, readable as
-    ``layer.table``; returns the rows and columns of each, read through its name."""
-    store, ride, food = _pipelines(spark, source_dir, "publish_tables")
+def publish_all(spark: SparkSession, source_dir: str, store: TableStore) -> dict[str, DataFrame]:
+    """Rebuild all silver and gold tables in ``store`` and publish them in Spark's catalog, readable as
+    ``layer.table``; returns each table, read through its name."""
+    ride = RidePipeline(spark, source_dir, store, rebuild=True)
+    food = FoodPipeline(spark, read_source(spark, source_dir, "food_messages"), store)
     food.refresh()
     each(ride.silver, RIDE_UNIQUE)
     ride.trips_daily()
@@ -139,7 +140,27 @@ def run_publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
               "restaurant_updates", "customer_actions"]
     names = [*(f"silver.{name}" for name in silver),
              *(f"gold.{name}" for name in [*HISTORY_NAMES.values(), *GOLD])]
-    tables = [(name, store.publish(name)) for name in names]
+    return {name: store.publish(name) for name in names}
+
+
+def run_publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh and publish all tables; returns the rows and columns of each."""
+    store = TableStore(use_utc(spark), new_run_dir(spark, "publish_tables"))
     return _union([table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
                              F.array(*map(F.lit, table.columns)).alias("column_names"))
-                   for name, table in tables])
+                   for name, table in publish_all(spark, source_dir, store).items()])
+
+
+def run_storage_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh and publish all tables twice, removing copies no longer needed after each time; returns
+    the rows of each table and the bytes stored for it after both cleanups."""
+    store = TableStore(use_utc(spark), new_run_dir(spark, "storage_cleanup"))
+    sizes = []
+    for _ in range(2):
+        tables = publish_all(spark, source_dir, store)
+        store.cleanup()
+        sizes.append({name: store.stored_bytes(name) for name in tables})
+    return _union([table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                             *(F.lit(size[name]).cast("long").alias(column)
+                               for column, size in zip(("first_bytes", "second_bytes"), sizes)))
+                   for name, table in tables.items()])

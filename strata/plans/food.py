@@ -182,7 +182,9 @@ def order_totals_report(orders: DataFrame) -> DataFrame:
 
 
 def _differs(stated: str, computed: str) -> Column:
-    s = F.col(stated).cast("decimal(30,6)")
+    """Whether a stated amount is missing or more than half a cent off; one too large for an
+    exact comparison is."""
+    s = F.col(stated).try_cast("decimal(30,6)")
     c = F.col(computed).cast("decimal(30,6)")
     return c.isNotNull() & (s.isNull() | (F.abs(s - c) > F.lit(0.005).cast("decimal(30,6)")))
 

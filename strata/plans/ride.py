@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import exact_sum
 from strata.functions.text import digits_only, full_name, online_payment_status
-from strata.functions.time import arrival_day, audit_timestamp, empty_mark, open_end
+from strata.functions.time import EMPTY_MARK, arrival_day, audit_timestamp, empty_mark, open_end
 from strata.operators.dedup import latest_per_key, recency_rank
 from strata.operators.history import (
-    as_of, broken_intervals, current_versions, replay_history,
+    as_of, broken_intervals, current_versions, opened_versions, with_validity,
 )
 from strata.operators.merge import after_high_water, upsert_by_key, upsert_if_newer
 from strata.plans.parallel import each
@@ -138,35 +138,38 @@ def trips_next_load(target: DataFrame, bronze: DataFrame) -> DataFrame:
     return upsert_by_key(target, batch, ["trip_id"])
 
 
-def day_marks(log: DataFrame) -> DataFrame:
+def day_marks(log: DataFrame, stored: dt.datetime | None = None) -> DataFrame:
     """``arrival_day, mark``: the high-water mark each day's run starts from --
     the newest non-null time among rows of earlier days, 1900-01-01 if none --
     and ``first`` for the first day.  Files without a date in their name form
     one run before all days.
 
+    With ``stored``, the mark of a table that earlier runs have loaded, no day is the first.
     The input to the window is one row per arrival day, bounded by the
     calendar span of the feed rather than by its volume.
     """
+    least = empty_mark() if stored is None else F.lit(stored).cast("timestamp")
     per_day = with_arrival_day(log).groupBy(DAY).agg(F.max(CDC).alias("__day_max"))
     w = Window.orderBy(DAY)
     return per_day.select(
         DAY,
-        F.coalesce(F.max("__day_max").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                   empty_mark()).alias("mark"),
-        (F.row_number().over(w) == 1).alias("first"))
+        F.greatest(F.max("__day_max").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                   least).alias("mark"),
+        ((F.row_number().over(w) == 1) & F.lit(stored is None)).alias("first"))
 
 
-def _with_marks(log: DataFrame) -> DataFrame:
+def _with_marks(log: DataFrame, stored: dt.datetime | None = None) -> DataFrame:
     # One row per arrival day: bounded by the calendar, safe to broadcast.
-    marks = day_marks(log).withColumnRenamed(DAY, "__mark_day")
+    marks = day_marks(log, stored).withColumnRenamed(DAY, "__mark_day")
     return (with_arrival_day(log)
             .join(F.broadcast(marks), F.col(DAY).eqNullSafe(F.col("__mark_day"))).drop("__mark_day"))
 
 
-def trips_loaded(log: DataFrame) -> DataFrame:
+def trips_loaded(log: DataFrame, stored: dt.datetime | None = None) -> DataFrame:
     """Trip rows the daily incremental runs take: all rows of the first day,
-    then rows strictly newer than the mark of their day's run."""
-    m = _with_marks(log)
+    then rows strictly newer than the mark of their day's run.  ``stored`` is the mark that
+    runs before ``log`` have left."""
+    m = _with_marks(log, stored)
     return m.where(F.col("first") | (F.col(CDC) > F.col("mark"))).drop("mark", "first")
 
 
@@ -177,20 +180,24 @@ def trips_skipped(log: DataFrame) -> DataFrame:
             .select("trip_id", CDC, "trip_status", "source_file", "mark"))
 
 
-def trips_after_daily_runs(log: DataFrame) -> DataFrame:
-    """Silver trips after one incremental run per arrival day.
+def newest_loaded_trips(loaded: DataFrame) -> DataFrame:
+    """The rows that incremental runs leave in silver, from the rows they load.
 
     A row loaded by a later run is strictly newer than every row loaded
     before it, so the final row of a trip is its newest loaded row.  NULL
     trip_ids never match: each run that loads them adds its newest one.
     """
-    loaded = trips_loaded(log)
     group = F.when(F.col("trip_id").isNull(), F.col(DAY)).alias("__null_run")
     best = latest_per_key(loaded.select(*TRIP_COLUMNS, group), ["trip_id", "__null_run"], CDC,
                           tie_break=[c for c in TRIP_COLUMNS if c not in ("trip_id", CDC)])
     return best.select(*TRIP_COLUMNS)
 
 
+def trips_after_daily_runs(log: DataFrame) -> DataFrame:
+    """Silver trips after one incremental run per arrival day."""
+    return newest_loaded_trips(trips_loaded(log))
+
+
 def silver_after_daily_upserts(entity: str, log: DataFrame) -> DataFrame:
     """Silver after one run per arrival day, each rereading all bronze rows
     landed so far and upserting the newest row per key if not older.
@@ -236,18 +243,38 @@ def silver_after_daily_upserts(entity: str, log: DataFrame) -> DataFrame:
 
 # -- gold history -----------------------------------------------------------------
 
-def history_after_daily_runs(entity: str, log: DataFrame) -> DataFrame:
-    """Type-2 history after one snapshot per arrival day of the silver table."""
+def versions_of_daily_runs(entity: str, log: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The versions that one snapshot per arrival day opens, from the rows that reach silver.
+
+    For trips, ``log`` holds the rows the incremental runs load (:func:`trips_loaded`)."""
     spec = ENTITIES[entity]
-    if entity == "trips":
-        changes = trips_loaded(log).select(*TRIP_COLUMNS, DAY)
-        return replay_history(changes, spec.key, CDC, DAY)
+    if not spec.audited:
+        return opened_versions(log.select(*spec.columns, DAY), spec.key, CDC, DAY, known=known)
     changes = spec.cleanse(with_arrival_day(log), carry=[DAY]) \
-        .withColumn(AUDIT, F.lit(None).cast("timestamp"))
-    changes = changes.select(*spec.columns, AUDIT, DAY)
+        .withColumn(AUDIT, F.lit(None).cast("timestamp")).select(*spec.columns, AUDIT, DAY)
     tie = [c for c in spec.columns if c not in (spec.key, CDC)]
-    return replay_history(changes, spec.key, CDC, DAY, tie_break=tie, stamp=replayed_run_time,
-                          stamp_column=AUDIT)
+    return opened_versions(changes, spec.key, CDC, DAY, tie, replayed_run_time, AUDIT, known)
+
+
+def history_after_daily_runs(entity: str, log: DataFrame) -> DataFrame:
+    """Type-2 history after one snapshot per arrival day of the silver table, in one pass."""
+    rows = trips_loaded(log) if entity == "trips" else log
+    return with_validity(versions_of_daily_runs(entity, rows), ENTITIES[entity].key, CDC)
+
+
+def silver_rows_per_run(entity: str, log: DataFrame) -> DataFrame:
+    """``run_day, rows, added``: silver rows after each run of :func:`silver_after_daily_upserts`.
+
+    A key adds one row on its first arrival day.  Rows without a key add one row with every run
+    from their first day on.  The window sees one row per arrival day."""
+    key = ENTITIES[entity].key
+    days = with_arrival_day(log).groupBy(DAY).agg(F.count_if(F.col(key).isNull()).alias("null_keys"))
+    new = (with_arrival_day(log).where(F.col(key).isNotNull()).groupBy(key)
+           .agg(F.min(F.coalesce(DAY, F.lit(EMPTY_MARK.date()))).alias("first")).groupBy("first").agg(F.count("*").alias("new")))
+    so_far = Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
+    added = (F.coalesce("new", F.lit(0)) + (F.sum("null_keys").over(so_far) > 0).cast("long")).alias("added")
+    return (days.join(F.broadcast(new), F.coalesce(DAY, F.lit(EMPTY_MARK.date())) == F.col("first"), "left").select(DAY, added)
+            .select(F.col(DAY).alias("run_day"), F.sum("added").over(so_far).alias("rows"), "added"))
 
 
 # -- reports ------------------------------------------------------------------------
@@ -321,13 +348,12 @@ def trip_payment_reconciliation(trips: DataFrame, payments: DataFrame) -> DataFr
     t = trips.where(F.col("trip_id").isNotNull()).select(
         "trip_id", "trip_status", "fare_amount", F.lit(True).alias("__has_trip"))
     j = t.join(paid, "trip_id", "full_outer")
-    fare = F.col("fare_amount").cast("decimal(20,6)")
-    got = F.col("paid_amount").cast("decimal(20,6)")
+    fare, got = (F.col(c).try_cast("decimal(30,6)") for c in ("fare_amount", "paid_amount"))
     state = (F.when(F.col("__has_trip").isNull(), F.lit("no_trip"))
              .when(F.col("payments").isNull(), F.lit("no_payment"))
              .when((F.col("trip_status") == "Completed")
                    & (got.isNull() | fare.isNull()
-                      | (F.abs(got - fare) > F.lit(0.005).cast("decimal(20,6)"))),
+                      | (F.abs(got - fare) > F.lit(0.005).cast("decimal(30,6)"))),
                    F.lit("amount_mismatch"))
              .otherwise(F.lit("ok")))
     return j.select("trip_id", "trip_status", "fare_amount",
@@ -383,10 +409,13 @@ def feed_quality(feed: str, log: DataFrame) -> DataFrame:
 # -- the pipeline -------------------------------------------------------------------
 
 class RidePipeline:
-    """Ride jobs over the six change logs in ``source_dir``, writing into ``store``."""
+    """Ride jobs over the six change logs in ``source_dir``, writing into ``store``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore):
+    With ``rebuild``, silver replaces what earlier runs have stored instead of merging into it."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore, rebuild: bool = False):
         self.spark = use_utc(spark)
+        self.rebuild = rebuild
         self.source_dir = source_dir
         self.store = store
         self.counts: dict[str, int] = {}
@@ -412,7 +441,7 @@ class RidePipeline:
         if name in self._built:
             return self.store.read(name)
         bronze = bronze_of(self.log(entity))
-        target = self.store.read(name) if self.store.exists(name) else None
+        target = self.store.read(name) if self.store.exists(name) and not self.rebuild else None
         if entity == "trips":
             nxt = trips_first_load(bronze) if target is None else trips_next_load(target, bronze)
         else:
@@ -472,19 +501,17 @@ def upsert_feed_stream(spark: SparkSession, entity: str, folder: str, store: Tab
     """Merge each arriving batch of a feed's files into its silver table.
 
     Each micro-batch is cleansed, reduced to the newest row per key, stamped
-    with the batch's processing time and merged with
-    :func:`strata.operators.merge.upsert_if_newer` (replace if not older;
+    with the batch's processing time and merged in place (replace if not older;
     NULL times keep the stored row; NULL keys never match).  Replaying a
-    batch after a restart changes no business column.
+    batch after a restart changes no business column and adds no row.
     """
     from strata.schemas import RIDE_FEEDS
     from strata.streaming.files import csv_stream, merge_each_batch
 
-    spec = ENTITIES[entity]
+    target = store.keyed(table, [ENTITIES[entity].key])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = silver_current(entity, bronze_of(batch.drop("landed_file")))
-        store.create_or_upsert(current, table, [spec.key], CDC)
+        target.merge(silver_current(entity, bronze_of(batch.drop("landed_file"))), CDC, batch_id)
 
     stream = csv_stream(spark, folder, RIDE_FEEDS[entity], files_per_batch)
     return merge_each_batch(stream, checkpoint, merge)
@@ -570,27 +597,6 @@ run_vehicles_silver = _silver_job("vehicles")
 run_payments_silver = _silver_job("payments")
 
 
-def _history_job(entity: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return RidePipeline.for_job(spark, source_dir, f"ride_{entity}_history").history(entity)
-    job.__name__ = f"run_{entity}_history"
-    job.__doc__ = f"Type-2 history of {entity} after one snapshot per arrival day."
-    return job
-
-
-run_customers_history = _history_job("customers")
-run_drivers_history = _history_job("drivers")
-run_locations_history = _history_job("locations")
-run_vehicles_history = _history_job("vehicles")
-run_payments_history = _history_job("payments")
-run_trips_history = _history_job("trips")
-
-
-def run_trips_incremental(spark, source_dir):
-    """Silver trips after one high-water-mark run per arrival day."""
-    return RidePipeline.for_job(spark, source_dir, "ride_trips_incremental").trips_daily()
-
-
 def run_silver_refresh(spark, source_dir):
     return RidePipeline.for_job(spark, source_dir, "ride_silver_refresh").refresh_silver()
 
@@ -598,10 +604,16 @@ def run_silver_refresh(spark, source_dir):
 def run_customers_daily_upsert(spark, source_dir):
     """Silver customers after one reread-and-upsert run per arrival day."""
     p = RidePipeline.for_job(spark, source_dir, "ride_customers_daily_upsert")
+    p.store.overwrite(silver_rows_per_run("customers", p.log("customers")), "runs.customers")
     return p.store.overwrite(silver_after_daily_upserts("customers", p.log("customers")),
                              "silver.customers")
 
 
+def run_silver_rows_per_run(spark, source_dir):
+    """Rows of silver customers after each daily run, and how many the run added."""
+    return silver_rows_per_run("customers", RidePipeline.for_job(spark, source_dir, "ride_run_counts").log("customers"))
+
+
 def run_gold_snapshot(spark, source_dir):
     return RidePipeline.for_job(spark, source_dir, "ride_gold_snapshot").snapshot_all()
 

@@ -52,3 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/strata/{job}/{uuid.uuid4().hex}"
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table was written under ``path``, on any file system Spark can reach."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))

@@ -5,18 +5,20 @@ Spark's commit marker is in place, so a job may overwrite a table it reads
 (the new state never replaces files the running query still scans), and a
 failed write leaves the previous version current; the next write numbers
 past the failed folder.  One writer per table is
-assumed; old versions are kept for inspection.
+assumed.  :meth:`TableStore.cleanup` removes the copies that nothing needs any more.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.merge import upsert_if_newer
+from strata.sources.keyed import KeyedTable
 
 _VERSION = "v"
 
@@ -34,6 +36,10 @@ class TableStore:
         # and the DataFrame of each version folder read (versions never change).
         self._current: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = {}
+        # Folders this store has begun to write, folders behind published names, and running reads.
+        self._made: set[str] = set()
+        self._published: dict[str, str] = {}
+        self._reads: Counter[str] = Counter()
 
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
@@ -95,6 +101,7 @@ class TableStore:
                   partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace the table's contents with ``df``; returns the stored table."""
         path = self._next_path(name)
+        self._made.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -118,6 +125,7 @@ class TableStore:
         no rows keep their contents.  Returns the tables written.
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        self._made.add(staging)
         df.where(F.col(column).isin(*tables)).write.partitionBy(column).parquet(staging)
         rows = self.spark.read.schema(df.schema).parquet(staging)
         present = {r[0] for r in rows.select(column).distinct().collect()}
@@ -133,13 +141,9 @@ class TableStore:
         self.overwrite(df, name)
         return True
 
-    def create_or_upsert(self, df: DataFrame, name: str, keys: Sequence[str],
-                         cdc: str) -> DataFrame:
-        """Create the table on the first run; afterwards merge with
-        :func:`strata.operators.merge.upsert_if_newer`."""
-        if not self.exists(name):
-            return self.overwrite(df, name)
-        return self.overwrite(upsert_if_newer(self.read(name), df, keys, cdc), name)
+    def keyed(self, name: str, keys: Sequence[str], buckets: int = 32) -> KeyedTable:
+        """A table that is merged in place (see :class:`strata.sources.keyed.KeyedTable`)."""
+        return KeyedTable(self.spark, self.location(name), keys, buckets)
 
     def publish(self, name: str) -> DataFrame:
         """Make the current version readable in Spark's catalog under ``name`` (layer.table).
@@ -149,8 +153,40 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS "
                        f"SELECT * FROM parquet.`{self._current_path(name)}`")
+        self._published[name] = self._current_path(name)
         return self.spark.table(f"{layer}.{table}")
 
+    # -- upkeep --------------------------------------------------------------
+    @contextmanager
+    def reading(self, name: str) -> Iterator[DataFrame]:
+        """The table's current rows for a longer read: :meth:`cleanup` keeps them until it ends."""
+        path = self._current_path(name)
+        self._reads[path] += 1
+        try:
+            yield self.read(name)
+        finally:
+            self._reads[path] -= 1
+
+    def cleanup(self) -> list[str]:
+        """Remove the copies that this store has written and nothing needs: contents that were replaced,
+        and what stopped writes left.  Returns the folders removed.
+
+        Current and published contents stay, and those under a running :meth:`reading`.  Folders that
+        another store or an earlier process wrote are not touched."""
+        needed = {*self._current.values(), *self._published.values(), *(path for path, n in self._reads.items() if n)}
+        removed = sorted(self._made - needed)
+        for path in removed:
+            fs, folder = self._fs(path)
+            fs.delete(folder, True)
+            self._frames.pop(path, None)
+        self._made -= set(removed)
+        return removed
+
+    def stored_bytes(self, name: str) -> int:
+        """Size of all files stored for a table, needed or not."""
+        fs, folder = self._fs(self.location(name))
+        return fs.getContentSummary(folder).getLength() if fs.exists(folder) else 0
+
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose ``df`` as a replaceable view ``name`` (no stored copy)."""
         df.createOrReplaceTempView(name.replace(".", "_"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from strata.plans import checks, ride
+from strata.plans import checks, ride, ride_runs
 from strata.schemas import CDC
 from tests import brute
 
@@ -103,7 +103,7 @@ def test_driver_as_of_picks_the_valid_version(spark, folder):
 def test_trip_payment_reconciliation(spark, folder):
     from decimal import Decimal
 
-    trips = _rows(ride.run_trips_incremental(spark, folder))
+    trips = _rows(ride_runs.run_trips_incremental(spark, folder))
     payments = _rows(ride.run_payments_silver(spark, folder))
     by_trip = {}
     for p in payments:
@@ -156,8 +156,8 @@ def test_trip_rows_of_undated_files_are_loaded_or_listed(spark, folder):
 
 
 def test_driver_vehicle_history(spark, folder):
-    drivers = _rows(ride.run_drivers_history(spark, folder))
-    vehicles = _rows(ride.run_vehicles_history(spark, folder))
+    drivers = _rows(ride_runs.run_drivers_history(spark, folder))
+    vehicles = _rows(ride_runs.run_vehicles_history(spark, folder))
     want = []
     for d in drivers:
         if d["vehicle_id"] is None:
