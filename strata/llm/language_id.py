@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +18,6 @@ BUCKETS = 1 << 15
 #: Prediction for texts without any letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -83,7 +80,7 @@ def train(labelled: DataFrame, size: int = TRAINING_DOCUMENTS) -> LanguageModel:
 
 def predict_batch(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its posterior probability."""
-    known = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
+    known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
     names, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if not known or not model.languages:
         return names, score

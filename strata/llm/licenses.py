@@ -30,11 +30,15 @@ NAMES = {
               "Creative Commons Attribution 4.0 International License"],
     "public-domain": ["public domain", "CC0", "CC0 1.0", "Creative Commons Zero", "Unlicense"],
     "reserved": [],
+    "unknown": ["ISC License", "Boost Software License", "Boost Software License, Version 1.0", "Eclipse Public License",
+                "Eclipse Public License 2.0", "EPL-2.0", "European Union Public Licence", "EUPL", "Artistic License 2.0",
+                "zlib License", "Common Development and Distribution License", "Open Font License", "Microsoft Public License"],
 }
 #: How short statements lead up to a name.
 LEADS = ["Released under", "Released under the", "Distributed under", "Distributed under the terms of the",
          "Licensed under", "Licensed under the", "This work is licensed under a", "Available under the",
-         "This software is published under the", "Dedicated to the", "You may use this software under the",
+         "This software is published under the", "Dedicated to the", "Lizenziert unter der", "Veröffentlicht unter der",
+         "Sous licence", "Publié sous la licence", "Bajo la licencia", "Publicado bajo la licencia", "You may use this software under the",
          "This work is released into the"]
 #: Full notices of each licence family.
 NOTICES = {
@@ -73,7 +77,19 @@ NOTICES = {
     "public-domain": [
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
         "modify, publish, use, compile, sell, or distribute this software."],
-    "reserved": ["All rights reserved.", "Copyright. All rights reserved."],
+    "reserved": ["All rights reserved.", "Copyright. All rights reserved.", "Alle Rechte vorbehalten.",
+                 "Tous droits réservés.", "Todos los derechos reservados."],
+    "unknown": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and "
+        "transmit the Software, and to prepare derivative works of the Software.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "which accompanies this distribution.",
+        "This software is provided as-is, without any express or implied warranty. Permission is granted to anyone to "
+        "use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+        "You may install and use one copy of the software. You may not copy, rent, lease or reverse engineer it."],
 }
 #: Sentences that use the same words without granting or reserving anything.
 ORDINARY = [
@@ -88,6 +104,7 @@ ORDINARY = [
     "Debates in the public domain are open to everyone.",
     "The shoes came with a warranty of two years.",
 ]
+#: ``unknown`` is a class of its own, trained on licences outside the families.
 NONE, UNKNOWN = "none", "unknown"
 #: Least share of the paragraph's n-grams that must stand in one template of the family.
 SIMILARITY = 0.5
@@ -99,7 +116,8 @@ def _cues() -> list[str]:
     """Strings of which every licence paragraph holds one: words of notices, and all names.
 
     MIT is also a German word and MPL a part of others, so they count only after "under"."""
-    cues = ["licen", "rights reserved", "permission", "copyright", "redistribut", "warrant",
+    cues = ["licen", "lizenz", "rights reserved", "rechte vorbehalten", "droits réservés", "derechos reservados",
+            "public-domain", "reverse engineer", "permission", "copyright", "redistribut", "warrant",
             "creative commons", "under mit", "under the mit", "under mpl", "under the mpl", "mpl 2", "mpl-2"]
     for name in sorted((n.lower() for names in NAMES.values() for n in names), key=len):
         if not name.startswith(("mit", "mpl")) and not any(cue in name for cue in cues):
@@ -122,7 +140,7 @@ def _words(text: str) -> list[str]:
 def _templates() -> list[tuple[str, set[str]]]:
     """Families with the n-grams of each notice, and of all short statements together."""
     short = [(family, set().union(*(_grams(_words(f"{lead} {name}")) for lead in LEADS for name in names)))
-             for family, names in NAMES.items() if names]
+             for family, names in NAMES.items() if names and family != UNKNOWN]
     return short + [(family, _grams(_words(t))) for family, texts in NOTICES.items() for t in texts]
 
 

@@ -38,19 +38,19 @@ def soft_shares(text: str, model: LanguageModel) -> np.ndarray:
 
 
 def memberships(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (words) and ``shares`` (one per domain, sum 1) of each document."""
+    """``doc_id``, ``value``, ``n_tokens`` (words) and ``shares`` (one per domain, sum 1) of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [text or "" for text in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()),
+            [batch.column("doc_id").cast(pa.int64()), batch.column("value"),
              pa.array([len(text.split()) for text in texts], pa.int64()),
              pa.array([soft_shares(text, shared.value).tolist() for text in texts],
-                      pa.list_(pa.float64()))], ["doc_id", "n_tokens", "shares"])
+                      pa.list_(pa.float64()))], ["doc_id", "value", "n_tokens", "shares"])
 
-    return map_texts(docs.select("doc_id", "text"), run,
-                     "doc_id long, n_tokens long, shares array<double>")
+    return map_texts(docs.select("doc_id", "text", "value"), run,
+                     "doc_id long, value string, n_tokens long, shares array<double>")
 
 
 def _rate(steps: list[tuple[np.ndarray, np.ndarray]], least: float) -> Column:
@@ -124,17 +124,14 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float] | Non
     if not model.languages:
         model = LanguageModel(["all"], np.zeros((len(model.log_probability), 1), np.float32),
                               np.zeros(1))
-    members, names = memberships(docs, model), [None]
-    if column is None:
-        members = members.withColumn("group", F.lit(0))
-    else:
-        value = F.col(column).cast("string")
+    value = F.lit(None).cast("string") if column is None else F.col(column).cast("string")
+    members = memberships(docs.select("doc_id", "text", value.alias("value")), model)
+    names = [None]
+    if column is not None:
         names = sorted((r[0] for r in docs.select(value).distinct().collect()),
                        key=lambda name: (name is not None, name or "")) or [None]
-        numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "group int, _name string")
-        groups = docs.select("doc_id", value.alias("_value")).join(
-            F.broadcast(numbers), F.col("_value").eqNullSafe(F.col("_name"))).select("doc_id", "group")
-        members = members.join(groups, "doc_id")
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "group int, name string")
+    members = members.join(F.broadcast(numbers), F.col("value").eqNullSafe(F.col("name"))).drop("value", "name")
     members = stored(members, "memberships")
     tokens = expected_tokens(members, F.lit(1.0), len(model.languages), len(names))
     own = [tokens.sum(axis=0), tokens.sum(axis=1)]

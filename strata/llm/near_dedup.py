@@ -163,12 +163,13 @@ def group_documents(docs: DataFrame) -> DataFrame:
 
     Returns per document ``doc_id``, ``n_shingles`` (size of its shingle set), ``component_id``
     (smallest doc_id reachable over links, itself included) and ``kept`` (whether it is that one).
-    Null texts and texts without words link with nothing.  Equal sets are compared once."""
+    Null texts and texts without words link with nothing.  Equal sets are compared once.  Rows that
+    repeat a doc_id with its text are one document and come back as often as they came."""
     sketches = stored(map_texts(docs.select("doc_id", "text"), _sketch_batch,
                                 "doc_id long, n_shingles long, digest binary, sketch binary, "
                                 "neighbours array<long>"), "sketches")
     copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    first = stored(sketches.join(copies, "digest").select("doc_id", "id"), "copies")
+    first = stored(sketches.join(copies, "digest").select("doc_id", "id").distinct(), "copies")
     distinct = sketches.join(first.where("doc_id = id"), "doc_id")
     # Most values stand in one document only; sketches follow the others.
     listed = distinct.select("id", F.explode("neighbours").alias("value"))

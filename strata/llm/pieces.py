@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.text import map_texts
+from strata.llm.text import KEPT, map_texts
 from strata.llm.token_files import id_lists
 from strata.llm.words import WordCache
 
@@ -142,6 +142,9 @@ def _codec(model: bytes):
     return pieces, encode
 
 
+KEPT.append(_codec)
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``ids`` and ``round_trip`` of every document's whole text.
 
@@ -162,7 +165,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
              pa.array(same, pa.bool_())], ["doc_id", "n_pieces", "ids", "round_trip"])
 
     return map_texts(docs.select("doc_id", "text"), run,
-                     "doc_id long, n_pieces int, ids array<int>, round_trip boolean")
+                     "doc_id long, n_pieces int, ids array<int>, round_trip boolean", keeps=_codec)
 
 
 def run_piece_encoding(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:

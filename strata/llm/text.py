@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,11 +30,27 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+#: Functions that keep large objects, such as a tokenizer, for later tasks of the same Python worker.
+KEPT: list = []
+
+
+def free_kept(but: Callable | None = None) -> None:
+    """Free what the worker keeps for other jobs than the one that uses ``but``."""
+    for function in KEPT:
+        if function is not but and function.cache_info().currsize:
+            function.cache_clear()
+            gc.collect()
+
+
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
-              column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
-    """Apply ``fn`` to batches of ``docs`` that are bounded by the bytes of their texts."""
+              column: str = "text", limit: int = SLICE_BYTES,
+              keeps: Callable | None = None) -> DataFrame:
+    """Apply ``fn`` to batches of ``docs`` that are bounded by the bytes of their texts.
+
+    ``keeps`` is the cached function, listed in KEPT, whose objects ``fn`` uses."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept(keeps)
         for batch in batches:
             for part in slices(batch, column, limit):
                 yield fn(part)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts
+from strata.llm.text import KEPT, map_texts
 from strata.llm.words import WordCache
 from strata.session import new_run_dir
 
@@ -56,7 +56,7 @@ def _encoder(definition: str):
             part = plain[k : k + 2000]
             ids = np.frombuffer(whole(" " + " ".join(part)), "<u4")
             at = [*np.flatnonzero(starts[ids]).tolist(), len(ids)]
-            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, at, at[1:], strict=False))
+            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, at[:-1], at[1:], strict=True))
         return [found[w] for w in words]
 
     cache = WordCache(after_space)
@@ -70,6 +70,9 @@ def _encoder(definition: str):
     return encode_texts
 
 
+KEPT.append(_encoder)
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """Arrow lists of 32-bit integers from little-endian bytes."""
     offsets = np.zeros(len(encoded) + 1, np.int32)
@@ -95,7 +98,7 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFr
             ["doc_id", "n_tokens", "ids"])
 
     return map_texts(docs.select("doc_id", "text"), run,
-                     "doc_id long, n_tokens int, ids array<int>")
+                     "doc_id long, n_tokens int, ids array<int>", keeps=_encoder)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:

@@ -53,6 +53,11 @@ def test_groups_of_nothing(nothing):
     assert near_dedup.group_documents(nothing).count() == 0
 
 
+def test_long_words_with_swapped_halves_differ(spark):
+    a, b = "a" * 500 + "b" * 524, "c" * 1024
+    check_groups(spark.createDataFrame([(1, a + b), (2, b + a), (3, a + b)], "doc_id long, text string"))
+
+
 def test_groups_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LIST_BLOCK", 4)
     monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 3)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import (language_id, licenses, mixing, outliers, pieces, quality_classifier,
+from strata.llm import (language_id, licenses, mixing, near_dedup, outliers, pieces, quality_classifier,
                         statistics, token_files)
 
 
@@ -130,6 +130,31 @@ def test_license_statements_in_other_words(spark):
     assert found == {line: family for line, family in cases.items() if family}
 
 
+def test_other_licenses_are_unknown(spark):
+    # Made-up statements, and notices of licences outside the families.
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    cases = {isc: "unknown", "Distributed under the Boost Software License, Version 1.0.": "unknown",
+             "Made available under the Eclipse Public License 2.0": "unknown", "Alle Rechte vorbehalten": "reserved",
+             "© 2020 Tous droits réservés": "reserved", "Todos los derechos reservados.": "reserved",
+             "This is a public-domain work": "public-domain", "Die Rechte der Kinder sind ihm wichtig.": None}
+    df = spark.createDataFrame([(1, "\n".join(cases))], "doc_id long, text string")
+    assert {r.statement: r.family for r in licenses.scan(df).collect()} == {s: f for s, f in cases.items() if f}
+
+
+def test_texts_of_number_signs_have_no_language(stored_docs):
+    model = language_id.train(stored_docs.limit(50))
+    assert language_id.predict_batch(["² ½ ① Ⅷ", "_1", "é"], model)[0][:2] == ["und", "und"]
+
+
+def test_repeated_rows_come_back_as_often(spark, data_dir, docs):
+    twice = docs.union(docs.where("doc_id in (5, 7)"))
+    counts = {5: 2, 7: 2, 8: 1}
+    for df in (near_dedup.group_documents(twice), mixing.mix(twice, twice, column="source")):
+        found = dict(df.groupBy("doc_id").count().collect())
+        assert {i: found[i] for i in counts} == counts
+
+
 def test_mixing_meets_the_targets(stored_docs, docs, nothing):
     weights = {"en": 0.25, "fr": 0.25, "de": 0.25, "es": 0.25}
     mixed = mixing.mix(stored_docs, stored_docs, weights)
