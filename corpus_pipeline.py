@@ -35,7 +35,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of rarer languages and sources until tokens meet smoothed weights; none is
     dropped."""
-    copies = mixing.mix(docs, docs, least=1.0, column="source").select("doc_id", F.col("copies").alias("_copies"))
+    copies = mixing.mix(docs, docs, least=1.0, column="source").select("doc_id", F.col("copies").alias("_copies")).dropDuplicates(["doc_id"])
     return (docs.join(copies, "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("_copies", F.lit(1)))))
             .select(docs.columns))
