@@ -55,7 +55,7 @@ def test_landing_and_latest_status_survive_a_restart(spark, tmp_path):
     raw = spark.read.parquet(str(tmp_path / "raw"))
     assert sorted(r.kafka_offset for r in raw.collect()) == [0, 1, 3, 4, 5, 6]
     assert raw.where("kafka_offset = 3").first().value == '{"order_id":"ORD1","city":"Pune�"}'
-    latest = {r.order_id: (r.status, r.status_timestamp) for r in store.read("gold.latest").collect()}
+    latest = {r.order_id: (r.status, r.status_timestamp) for r in store.keyed("gold.latest", ["order_id"]).read().collect()}
     assert latest == {"ORD1": ("DELIVERED", dt.datetime(2026, 3, 1, 10, 50)),
                       "ORD2": ("PLACED", dt.datetime(2026, 3, 1, 11, 0, 0, 123456))}
 
