@@ -203,3 +203,50 @@ def run_restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     food.silver("orders")
     return restaurant_scorecard(*each(food.gold, ["fact_orders", "fact_customer_actions",
                                                   "dim_restaurant"]))
+
+
+# -- customers over weeks, dishes in bundles ---------------------------------------
+
+def rider_retention(trips: DataFrame) -> DataFrame:
+    """Per week in which customers first completed a ride: how many of them rode again so many weeks later.
+
+    Weeks start on Monday (UTC).  Each customer counts once a week, so one with very many trips is
+    reduced before rows move; the grid of weeks is bounded by the calendar."""
+    ridden = (trips.where(F.col("customer_id").isNotNull() & F.col("trip_start_time").isNotNull()
+                          & (F.col("trip_status") == "Completed"))
+              .select("customer_id", F.to_date(F.date_trunc("week", "trip_start_time")).alias("week")).distinct())
+    first = Window.partitionBy("customer_id")
+    active = (ridden.withColumn("cohort_week", F.min("week").over(first))
+              .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active")))
+    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("active").alias("customers"))
+    weeks = F.sequence("cohort_week", ridden.agg(F.max("week")).scalar(), F.expr("interval 7 days"))
+    return (cohorts.select("cohort_week", "customers", F.explode(weeks).alias("week"))
+            .join(active, ["cohort_week", "week"], "left")
+            .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "customers",
+                    F.coalesce("active", F.lit(0)).cast("long").alias("active"))
+            .withColumn("share", F.col("active") / F.col("customers")))
+
+
+def dishes_ordered_together(lines: DataFrame) -> DataFrame:
+    """Pairs of dishes that some order holds both of, and how much more often than by chance (``lift``).
+
+    Dishes are names in lower case without white space around them; an order holds each once."""
+    dish = F.lower(F.regexp_replace("item_name", r"^[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    held = lines.select("order_id", dish.alias("dish")).where("order_id is not null and dish != ''").distinct()
+    orders = held.groupBy("dish").agg(F.count(F.lit(1)).alias("orders"))
+    total = held.agg(F.count_distinct("order_id")).scalar()
+    pairs = (held.withColumnRenamed("dish", "dish_a").join(held.withColumnRenamed("dish", "dish_b"), "order_id")
+             .where("dish_a < dish_b").groupBy("dish_a", "dish_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.select(F.col("dish").alias(f"dish_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"dish_{side}")
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("dish_a", "dish_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def run_rider_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rider_retention(RidePipeline.for_job(spark, source_dir, "rider_retention").trips_daily())
+
+
+def run_dishes_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dishes_ordered_together(FoodPipeline.from_folder(spark, source_dir, "dishes_together").gold("fact_order_items"))
