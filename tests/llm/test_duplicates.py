@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strata.llm import embedding_dedup, near_dedup, repeated_text
 from strata.llm.graph import components
@@ -184,6 +185,19 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert embedding_dedup.link_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("reach", [float("inf"), embedding_dedup.PROBE_REACH])
+def test_vector_links_across_borders_of_lists(spark, monkeypatch, reach):
+    """Evenly spread vectors, of which many partners lie in different lists."""
+    monkeypatch.setattr(embedding_dedup, "LIST_ROWS", 50)
+    x = np.random.default_rng(8).normal(size=(900, 4))
+    df = spark.createDataFrame([(i, list(map(float, v)), 7) for i, v in enumerate(x)],
+                               "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in embedding_dedup.link_vectors(df, probe_reach=reach).collect()}
+    assert found == dict(enumerate(links.tolist())) and links.sum() > 1000
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(50, 51), (60, 60)]
     edges = spark.createDataFrame(chain, "a long, b long")
