@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from strata.llm.graph import components, in_block_pairs, tied_roots
-from strata.llm.text import bounded_sample, stored
+from strata.llm.graph import in_block_pairs, tied_roots
+from strata.llm.text import bounded_sample
+from strata.operators.components import components
+from strata.session import stored
 
 SIMILARITY = 0.98
 #: Standard deviations across a border up to which partners are looked for.

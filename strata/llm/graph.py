@@ -1,4 +1,4 @@
-"""Comparing the rows of groups in blocks, and connected components of the links found."""
+"""Comparing the rows of groups in blocks, and tying linked rows of one block."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import stored
-
 
 def in_block_pairs(rows: DataFrame, keys: list[str], row_id: str, size: int) -> DataFrame:
     """Deal the rows of each group out so that any two of them meet in one small task group.
@@ -71,34 +69,3 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         if np.array_equal(lower, root):
             return root
         root = lower
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id connected to it, for every id of ``edges``.
-
-    ``edges`` has the long columns ``a`` and ``b``; loops and repeats are allowed.  Each round
-    ties the neighbours of every id to the smallest of them, first the larger, then the
-    smaller ones, until the edges form stars.  Rounds are written to the shared folder."""
-
-    def hung(pairs: DataFrame, larger: bool) -> DataFrame:
-        least = pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        tied = pairs.join(least, "u")
-        tied = (tied.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")) if larger else
-                tied.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b")))
-        return tied.where("a != b").distinct()
-
-    def digest(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    stars = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"),
-                                                F.least("a", "b").alias("b")).distinct(), "components")
-    state, before = digest(stars), None
-    while state != before:
-        both = stars.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-            stars.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        larger = hung(both, True)
-        stars = stored(hung(larger.select(F.col("a").alias("u"), F.col("b").alias("v")), False),
-                       "components")
-        state, before = digest(stars), state
-    roots = stars.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
-    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.graph import (components, group_edges, in_block_pairs, local_roots, tied_roots,
-                              whole_groups)
-from strata.llm.text import map_texts, stored
+from strata.llm.graph import group_edges, in_block_pairs, local_roots, tied_roots, whole_groups
+from strata.llm.text import map_texts
 from strata.llm.words import hash_words, mixed
+from strata.operators.components import components
+from strata.session import stored
 
 SHINGLE_WORDS = 5
 #: Links need 100 x intersection >= PERCENT x union.

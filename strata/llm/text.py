@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.session import new_run_dir
-
 #: Text bytes that one call of a batch function sees, unless one text is longer.
 SLICE_BYTES = 1 << 20
 
@@ -67,10 +65,3 @@ def fold(doc_id: str | Column = "doc_id", folds: int = 5) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, the same ones on every run: those whose key hashes lowest."""
     return rows.orderBy(F.xxhash64(key), key).limit(size)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
