@@ -52,20 +52,21 @@ class ClosedRestaurantOrders:
             return (messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
                     .select(utf8_text("value").alias("value")))
 
-        messages = messages.persist()
+        updates = food.restaurant_updates_silver(texts("restaurant-updates")).select(*UPDATE).dropna().distinct().persist()
+        due = food.orders_silver(texts("orders")).select(*ORDER).dropna()
+        if self.orders.exists():
+            since = updates.groupBy("restaurant_id").agg(F.min("update_timestamp").alias("since"))
+            due = due.union(self.orders.read().join(since, "restaurant_id")
+                            .where("order_timestamp >= since").select(*ORDER))
+        due = due.distinct().persist()
         try:
-            updates = food.restaurant_updates_silver(texts("restaurant-updates")).select(*UPDATE).dropna().distinct()
-            due = food.orders_silver(texts("orders")).select(*ORDER).dropna()
             self.updates.merge(updates, run=run)
-            if self.orders.exists():
-                since = updates.groupBy("restaurant_id").agg(F.min("update_timestamp").alias("since"))
-                due = due.union(self.orders.read().join(since, "restaurant_id")
-                                .where("order_timestamp >= since").select(*ORDER))
             known = self.updates.read() if self.updates.exists() else updates
             known = known.join(due.select("restaurant_id").distinct(), "restaurant_id", "left_semi")
-            self.orders.merge(last_update_before(due.distinct(), known), run=run)
+            self.orders.merge(last_update_before(due, known), run=run)
         finally:
-            messages.unpersist()
+            due.unpersist()
+            updates.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         """Take all messages that have arrived; a restart goes on where the last batch ended."""
