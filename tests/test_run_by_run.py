@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.merge import upsert_if_newer
 from strata.plans import checks, ride, ride_runs
 from strata.schemas import CDC
-from strata.sources.keyed import KeyedTable
+from strata.sources.keyed import KeyedTable, RunLog
 from strata.sources.tables import TableStore
 
 
@@ -47,6 +48,44 @@ def test_a_repeated_run_adds_nothing(spark, tmp_path, cdc):
     assert table.read().count() == 4
 
 
+def test_run_log_equals_merging_run_after_run(spark, tmp_path):
+    schema = "k long, t int, v string"
+    runs = [[(1, 5, "a"), (2, None, "a"), (3, 5, "a"), (None, 1, "a")],
+            [(1, 5, "b"), (2, 9, "b"), (3, 4, "b"), (4, None, "b")],
+            [(1, None, "c"), (4, 7, "c"), (5, 1, "c"), (None, None, "c")],
+            [(1, 5, "d"), (3, None, "d"), (5, 1, "d")],
+            [(1, 4, "e"), (5, 0, "e"), (6, 2, "e"), (None, 1, "a")]]
+    log, want = RunLog(spark, str(tmp_path / "t"), ["k"], "t"), None
+    for run, rows in enumerate(runs):
+        batch = spark.createDataFrame(rows, schema)
+        want = batch if want is None else upsert_if_newer(want, batch, ["k"], "t")
+        for _ in range(2):  # every run is repeated, as after a failure
+            log.merge(batch, run)
+        assert bag(log.read()) == bag(want)
+
+
+def test_a_small_merge_rewrites_no_stored_rows(spark, tmp_path):
+    from strata.streaming.files import csv_options
+
+    # Made-up customers for the test; ids all over the table change every day.
+    store, feed = TableStore(spark, str(tmp_path / "t")), tmp_path / "feed"
+    columns = ride.RIDE_FEEDS["customers"].fieldNames()
+    sizes = []
+    for day in range(6):
+        rows = spark.range(0, 2000, 1 if day == 0 else 20).select(
+            F.col("id").alias("customer_id"), *[F.lit("x").alias(c) for c in columns[1:-2]],
+            F.lit("2026-01-01").alias("signup_date"), F.lit(f"2026-03-0{day + 1} 00:00:00").alias(CDC))
+        rows.coalesce(1).write.mode("append").options(**csv_options()).csv(str(feed))
+        before = files_of(store.root)
+        ride.upsert_feed_stream(spark, "customers", str(feed), store, "silver.customers", str(tmp_path / "c")).awaitTermination()
+        new = [f for f, changed in files_of(store.root).items() if before.get(f) != changed]
+        sizes.append(sum(spark.read.parquet(f).count() for f in new))
+        assert before.items() <= files_of(store.root).items()
+    table = ride.streamed_silver(store, "customers", "silver.customers").read()
+    assert table.count() == 2000 and table.where(F.col(CDC) >= "2026-03-06").count() == 100
+    assert sizes[1] == sizes[3] == sizes[4] == sizes[5] == 100
+
+
 @pytest.mark.parametrize("entity", ["customers", "locations", "trips"])
 def test_history_run_by_run_equals_one_pass(spark, folder, tmp_path, entity):
     log = ride.feed_log(spark, folder, entity)
