@@ -7,8 +7,11 @@ lengths, without touching the other ids.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -34,12 +37,66 @@ PARQUET_OPTIONS = {
 }
 
 
+#: Common letters, signs that are neither letters, digits nor white space, and white space: characters
+#: of which Unicode's classes leave no doubt.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-\u024f\u0400-\u0481\u048a-\u052f"
+_SIGNS = r"!-/:-@\[-`{-~¡«°»¿\u2010-\u2027\u2030-\u205e€"
+_COMMON = re.compile(rf"[{_LETTERS}0-9{_SIGNS} \t\n\r]*")
+#: How a byte-level pre-tokenizer cuts texts of such characters.
+_PART = re.compile(rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_SIGNS}]+| ?[0-9]+|\s+(?!\S)|\s+")
+_BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_WORD = re.compile(r" \S(?:[^ ]*\S)?")
+
+
+class _Written(dict):
+    """How byte-level pieces write a character, by its number, as ``str.translate`` needs it."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
+def _part_encoder(definition: str) -> Callable[[list[str]], list[bytes]] | None:
+    """Function from parts, as ``_PART`` cuts them, to their ids; None if the tokenizer cuts otherwise.
+
+    The library only merges each part's bytes, which takes half the time of also cutting the text."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    spec = json.loads(definition)
+    cut = spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut.get("use_regex", True):
+        return None
+    tokenizer = Tokenizer.from_str(definition)
+    written = _Written(tokenizer.pre_tokenizer)
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for piece, number in tokenizer.get_vocab().items():
+        size[number] = len(piece)
+
+    def encode(parts: list[str]) -> list[bytes]:
+        shown = [part if part.isascii() else part.translate(written) for part in parts]
+        text = "\v".join(shown)
+        for space in " \t\n\r":
+            text = text.replace(space, written[ord(space)])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(part) for part in shown])
+        at = 4 * np.searchsorted(np.cumsum(size[ids]), ends) + 4
+        raw, at = ids.tobytes(), at.tolist()
+        return [raw[a:b] for a, b in zip([0, *at], at)]
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
     """Function from texts to their ids as little-endian 32-bit bytes."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    encode_parts = _part_encoder(definition)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     starts = np.zeros(tokenizer.get_vocab_size(), bool)
     for piece, number in tokenizer.get_vocab().items():
@@ -48,23 +105,32 @@ def _encoder(definition: str):
     def whole(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def after_space(words: list[str]) -> list[bytes]:
-        """Encode plain words as one text; each begins at the token that holds its space."""
-        plain = [w for w in words if w and not any(map(str.isspace, (w[0], w[-1]))) and " " not in w]
-        found = {w: whole(" " + w) for w in set(words) - set(plain)}
-        for k in range(0, len(plain), 2000):
-            part = plain[k : k + 2000]
-            ids = np.frombuffer(whole(" " + " ".join(part)), "<u4")
+    def encode_new(parts: list[str]) -> list[bytes]:
+        """Encode many parts at once: those of common characters, and words with the space before them,
+        each of which begins at the token that holds its space."""
+        common = [p for p in parts if _PART.fullmatch(p)] if encode_parts else []
+        others = set(parts).difference(common)
+        words = [p for p in others if _WORD.fullmatch(p)]
+        found = {p: whole(p) for p in others.difference(words)}
+        for k in range(0, len(common), 2000):
+            some = common[k : k + 2000]
+            found.update(zip(some, encode_parts(some), strict=True))
+        for k in range(0, len(words), 2000):
+            some = words[k : k + 2000]
+            ids = np.frombuffer(whole("".join(some)), "<u4")
             at = [*np.flatnonzero(starts[ids]).tolist(), len(ids)]
-            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, at[:-1], at[1:], strict=True))
-        return [found[w] for w in words]
+            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, at[:-1], at[1:], strict=True))
+        return [found[p] for p in parts]
+
+    cache = WordCache(encode_new, limit=48 << 20)
 
-    cache = WordCache(after_space)
+    def cut(text: str) -> list[str]:
+        return _PART.findall(text) if encode_parts and _COMMON.fullmatch(text) else _BEFORE_SINGLE_SPACE.split(text)
 
     def encode_texts(texts: list[str]) -> list[bytes]:
         """Texts that hold an added token, which also splits words, are encoded whole."""
         special = [any(token in text for token in added) for text in texts]
-        others = iter(cache.encode_texts([t for t, s in zip(texts, special) if not s], whole))
+        others = iter(cache.join([cut(t) for t, s in zip(texts, special) if not s]))
         return [whole(t) if s else next(others) for t, s in zip(texts, special)]
 
     return encode_texts

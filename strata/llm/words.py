@@ -57,14 +57,18 @@ class WordCache:
         """Encode texts; ``first`` encodes a text's first word, which follows no space."""
         split = [(_SINGLE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" "))
                  for text in texts]
-        missing = {word for words in split for word in words[1:]} - self.recent.keys()
+        rest = self.join([words[1:] for words in split])
+        return [first(words[0]) + after for words, after in zip(split, rest)]
+
+    def join(self, split: list[list[str]]) -> list[bytes]:
+        """The encodings of each list of words in a row."""
+        missing = set().union(*split).difference(self.recent)
         added = {word: self.older[word] for word in missing & self.older.keys()}
         new = list(missing - added.keys())
         added.update(zip(new, self.encode(new)))
         self.recent.update(added)
-        self.size += sum(self.ENTRY + len(word) + len(ids) for word, ids in added.items())
-        encoded = [first(words[0]) + b"".join(map(self.recent.__getitem__, words[1:]))
-                   for words in split]
+        self.size += self.ENTRY * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
+        encoded = [b"".join(map(self.recent.__getitem__, words)) for words in split]
         if self.size > self.limit:
             self.older, self.recent, self.size = self.recent, {}, 0
         return encoded

@@ -42,6 +42,33 @@ def test_token_files_hold_the_library_ids(spark, docs, tmp_path):
     assert {r.doc_id for r in token_files.read_tokens(spark, path, 3, 5).collect()} == {3, 4, 5}
 
 
+def test_texts_are_cut_like_the_library_does():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    common = [c for c in map(chr, range(0x3000)) if token_files._COMMON.fullmatch(c)]
+    assert len(common) > 700
+    texts = ["I'll say it's 'so' don''t 've'ven DON'T x'", " a  b\n\n c \t\r\n12 a1b2,,\n", "  ", "\n", "'", "",
+             "“Élan” — ça coûte 5€… «Привет, мир»\tŁódź", *(f"a{c}b 1{c}2 {c}{c} .{c}. \n{c}\n" for c in common)]
+    for text in texts:
+        cuts = library.pre_tokenizer.pre_tokenize_str(text)
+        assert token_files._PART.findall(text) == [text[a:b] for _, (a, b) in cuts]
+    odd = [*texts, "日本 \U0001f389  über x² ½ ª ", " \u2003a\u00a0b ", "क्षि ok\x0b\x0c ", "a\u2028b e\u0301 c"]
+    encoded = token_files._encoder(library.to_str())(odd)
+    assert encoded == [np.array(library.encode(text).ids, "<u4").tobytes() for text in odd]
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    from tokenizers import Tokenizer
+
+    asked = []
+    join = token_files.WordCache.join
+    monkeypatch.setattr(token_files.WordCache, "join", lambda self, split: asked.extend(split) or join(self, split))
+    encode = token_files._encoder.__wrapped__(Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).to_str())
+    encode(["see river, river. river; (river) river!\nriver"])
+    assert {part for parts in asked for part in parts if "river" in part} == {" river", "river"}
+
+
 def test_pieces_equal_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
