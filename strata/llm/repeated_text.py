@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts
+from strata.llm.text import SLICE_BYTES, map_texts
 from strata.session import stored
 
 #: A string of this many bytes counts as repeated.
@@ -32,6 +32,8 @@ GRAM = 24
 FREQUENT = 2000
 #: Pieces of text that one sorting step takes, about.
 GROUP_PIECES = 20_000
+#: Text bytes that are hashed at once: each takes up to about a hundred bytes of memory meanwhile.
+HASHED_BYTES = SLICE_BYTES // 4
 
 _BYTE, _OTHER_BYTE = np.random.default_rng(20240301).integers(0, 2**64, (2, 256), np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -85,8 +87,7 @@ class Runs:
         self.name = np.zeros(0, np.uint64)
         if len(self.raw) < REPEAT:
             return
-        self.grams = _string_hashes(_prefix_hashes(self.raw), GRAM)
-        name, at = _names(self.grams)
+        name, at = _names(_string_hashes(_prefix_hashes(self.raw), GRAM))
         text = np.repeat(np.arange(len(texts)), length)[: len(name)]
         inside = self.end[text] - np.arange(len(name)) >= REPEAT
         fresh = np.concatenate([[True], name[1:] != name[:-1]])
@@ -236,7 +237,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns ``names`` and ``firsts`` that ``repeated_spans`` needs."""
     spark = docs.sparkSession
     names = stored(map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), _name_batch,
-                             "doc_id long, name long, n long"), "names")
+                             "doc_id long, name long, n long", limit=HASHED_BYTES), "names")
     shared = names.groupBy("name").agg(F.sum("n").alias("total")).where("total > 1")
     lists = stored(names.join(shared, "name").groupBy("doc_id").agg(
         F.collect_set("name").alias("names"),
@@ -258,6 +259,16 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     return texts.drop("frequent").join(firsts, "doc_id", "left")
 
 
+def _kept_bytes(batch: pa.RecordBatch) -> tuple[list[pa.Array], list[bytes]]:
+    """``doc_id``, ``n_bytes``, ``n_removed`` and ``n_spans`` of each text, and its remaining bytes."""
+    texts, spans = _raw_texts(batch), repeated_spans(batch)
+    kept = [b"".join(text[a:b] for a, b in zip([0, *s[:, 1]], [*s[:, 0], len(text)]))
+            for text, s in zip(texts, spans)]
+    return [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, texts), pa.int64()),
+            pa.array([len(t) - len(k) for t, k in zip(texts, kept)], pa.int64()),
+            pa.array(map(len, spans), pa.int64())], kept
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """What is left of each text after removing strings that stood earlier in the corpus.
 
@@ -266,17 +277,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).  A null text counts as empty."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, spans = _raw_texts(batch), repeated_spans(batch)
-        kept = [b"".join(text[a:b] for a, b in zip([0, *s[:, 1]], [*s[:, 0], len(text)]))
-                for text, s in zip(texts, spans)]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, texts), pa.int64()),
-             pa.array([len(t) - len(k) for t, k in zip(texts, kept)], pa.int64()),
-             pa.array(map(len, spans), pa.int64()), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        counts, kept = _kept_bytes(batch)
+        return pa.RecordBatch.from_arrays([*counts, pa.array(kept, pa.binary())],
+                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return map_texts(with_repeats(docs.select("doc_id", "text")), run,
-                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", limit=HASHED_BYTES)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -284,21 +290,22 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     Characters that lose some of their bytes go whole.  Documents of which nothing is left are
     dropped; texts that were null or empty before stay."""
-    left = remove_repeats(docs).where("n_removed < n_bytes or n_bytes = 0").select(
-        "doc_id", "n_removed", "kept")
-
-    def decode(batches):
-        for batch in batches:
-            text = [None if removed == 0 else kept.decode("utf-8", "ignore") for removed, kept in
-                    zip(batch.column("n_removed").to_pylist(), batch.column("kept").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text, pa.string())],
-                                             ["doc_id", "_left"])
 
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Cut and decode in one step, so that a task needs one Python worker; None for unchanged texts."""
+        counts, kept = _kept_bytes(batch)
+        left = [None if removed == 0 else raw.decode("utf-8", "ignore")
+                for removed, raw in zip(counts[2].to_pylist(), kept)]
+        return pa.RecordBatch.from_arrays([*counts[:3], pa.array(left, pa.string())],
+                                          ["doc_id", "n_bytes", "n_removed", "_left"])
+
+    left = map_texts(with_repeats(docs.select("doc_id", "text")), run,
+                     "doc_id long, n_bytes long, n_removed long, _left string", limit=HASHED_BYTES)
     columns = {"text": F.coalesce("_left", "text")}
     if "n_chars" in docs.columns:
         length = F.length("_left").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.coalesce(length, F.col("n_chars"))
-    return (docs.join(left.mapInArrow(decode, "doc_id long, _left string"), "doc_id")
+    return (docs.join(left.where("n_removed < n_bytes or n_bytes = 0").select("doc_id", "_left"), "doc_id")
             .withColumns(columns).select(docs.columns))
 
 

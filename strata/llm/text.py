@@ -52,6 +52,7 @@ def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], s
         for batch in batches:
             for part in slices(batch, column, limit):
                 yield fn(part)
+        pa.default_memory_pool().release_unused()  # a worker that waits holds no memory of past batches
 
     return docs.mapInArrow(run, schema)
 

@@ -140,6 +140,14 @@ def test_a_passage_in_most_texts_does_not_bring_them_together():
     assert len(inside) == len(passage) - 99 and {r["doc_id"] for r in inside} == {0}
 
 
+def test_cutting_takes_one_python_step_after_another(docs):
+    """Steps that follow each other within a task would each hold a worker's memory at the same time."""
+    def steps(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+
+    assert steps(repeated_text.cut_repeats(docs)) == steps(repeated_text.remove_repeats(docs))
+
+
 def test_repeats_of_nothing(nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
