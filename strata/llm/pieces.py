@@ -24,6 +24,9 @@ SPACE = "▁"
 NEVER = float("-inf")
 #: Pairs of neighbouring pieces whose verdict is kept in memory.
 KNOWN_PAIRS = 1 << 17
+#: Characters by which arcs are looked up, and the lengths to try where no piece starts with them.
+START = 5
+SHORT = tuple(range(START - 1, 0, -1))
 
 
 class PieceTransducer:
@@ -42,11 +45,15 @@ class PieceTransducer:
         self.text = [(bytes([int(p.piece[3:5], 16)]) if p.type == kinds["byte"] else
                       p.piece.replace(SPACE, " ").encode() if p.type == kinds["normal"] else b"")
                      for p in spec.pieces]
+        #: The id of each piece as little-endian 32-bit bytes.
+        self.coded = {piece: self.id[piece].to_bytes(4, "little") for piece in self.score}
         sizes: dict[str, set[int]] = {}
         for piece in self.score:
-            if len(piece) > 2:
-                sizes.setdefault(piece[:3], {2, 1}).add(len(piece))
-        #: Lengths that an arc may have, long before short, by its first three characters.
+            if len(piece) >= START:
+                sizes.setdefault(piece[:START], {1}).add(len(piece))
+        for start, found in sizes.items():
+            found.update(size for size in range(2, START) if start[:size] in self.score)
+        #: Lengths that an arc may have, long before short, by the characters it starts with.
         self.sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
         self.allowed = lru_cache(KNOWN_PAIRS)(self._pair)
         self.steps: dict[str, tuple | None] = {}
@@ -97,28 +104,34 @@ class PieceTransducer:
 
         The pairs leave one path to each position and one to the end, so the search
         goes depth first, long arcs before short ones, and stops at the end."""
-        path, at = [""], [0]
-        sizes = [iter(self.sizes.get(word[:3], (2, 1)))]  # still to be tried at each position
-        while at[-1] < len(word):
-            start = at[-1]
-            for size in sizes[-1]:
-                arc = word[start : start + size]
-                if (size == 1 or arc in self.score) and self.allowed(path[-1], arc):
-                    start += len(arc)
-                    path.append(arc)
-                    at.append(start)
-                    sizes.append(iter(self.sizes.get(word[start : start + 3], (2, 1))))
-                    break
+        score, sizes, allowed = self.score, self.sizes, self.allowed
+        path, left, at, end = [""], "", 0, len(word)
+        longest = end  # of the arcs still to be tried from here
+        while at < end:
+            for size in sizes.get(word[at : at + START], SHORT):
+                if size <= longest:
+                    arc = word[at : at + size]
+                    if (size == 1 or arc in score) and allowed(left, arc):
+                        path.append(arc)
+                        left = arc
+                        at += size
+                        longest = end - at
+                        break
             else:
-                path.pop(), at.pop(), sizes.pop()
+                path.pop()
+                at -= len(left)
+                longest = len(left) - 1
+                left = path[-1]
         return path[1:]
 
     def encode_word(self, word: str) -> bytes:
         """Ids as little-endian 32-bit bytes; characters outside the model become byte pieces."""
-        ids: list[int] = []
-        for arc in self.shortest_path(word):
-            ids += [self.id[arc]] if arc in self.score else [self.bytes[b] for b in arc.encode()]
-        return np.array(ids, "<u4").tobytes()
+        path = self.shortest_path(word)
+        try:
+            return b"".join([self.coded[arc] for arc in path])
+        except KeyError:
+            return b"".join([self.coded.get(arc) or b"".join(self.bytes[b].to_bytes(4, "little") for b in arc.encode())
+                             for arc in path])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, without the space put before it."""

@@ -80,6 +80,15 @@ def test_pieces_equal_the_library(docs):
         assert r.round_trip and r.ids == library.encode(texts[r.doc_id])
 
 
+def test_no_pair_of_pieces_is_checked_twice():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
+        transducer = pieces.PieceTransducer(file.read())
+    allowed, checked = transducer.allowed, []
+    transducer.allowed = lambda left, right: checked.append((left, right)) or allowed(left, right)
+    assert transducer.shortest_path("▁auüein") == ["▁au", "ü", "e", "in"]
+    assert len(checked) == len(set(checked))
+
+
 def test_language_of_held_out_documents(stored_docs, docs, nothing):
     model = language_id.train(stored_docs.where("doc_id % 2 = 0"))
     held = language_id.identify(stored_docs.where("doc_id % 2 = 1"), model).join(stored_docs, "doc_id")
